@@ -83,12 +83,13 @@ def month_bounds(col: Column, months_back: int) -> tuple[Column, Column]:
     return first, F.last_day(first)
 
 
+def whole_days_between(start: Column, end: Column) -> Column:
+    """Whole days from ``start`` to ``end``, cut toward zero (negative when end is earlier)."""
+    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    return (micros / F.lit(86_400_000_000)).cast("bigint")
+
+
 def overdue_days(start: Column, end: Column, allowed_days: Column) -> Column:
     """Whole days by which ``end - start`` exceeds the allowance, never negative."""
-    elapsed = F.floor((F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp")))
-                      / F.lit(86_400_000_000)).cast("bigint")
-    # a negative span (return before rental) is cut toward zero, not floored
-    elapsed = F.when(elapsed < 0, F.ceil((F.unix_micros(end.cast("timestamp"))
-                                          - F.unix_micros(start.cast("timestamp")))
-                                         / F.lit(86_400_000_000)).cast("bigint")).otherwise(elapsed)
-    return F.greatest(elapsed - allowed_days.cast("bigint"), F.lit(0).cast("bigint"))
+    return F.greatest(whole_days_between(start, end) - allowed_days.cast("bigint"),
+                      F.lit(0).cast("bigint"))

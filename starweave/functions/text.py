@@ -47,7 +47,7 @@ def fulltext_terms(df: DataFrame, key: str, text: Column,
     Words are maximal runs of letters of any script, lower-cased and numbered
     from 1; stop words are dropped after numbering.  No stemming.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
+    words = F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), 1), lambda w: F.lower(w))
     exploded = df.select(F.col(key), F.posexplode(words).alias("pos", "term"))
     kept = exploded.where(~F.col("term").isin(list(stop_words)))
     grouped = kept.groupBy(key, "term").agg(
