@@ -64,7 +64,7 @@ def date_parts(col: Column, weekday_style: str = "name") -> dict[str, Column]:
 
 def parse_date(col: Column, fmt: str) -> Column:
     """Parse text with ``fmt``; text that does not parse gives null instead of failing."""
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
 
 
 def parse_yy_dd_mm(col: Column) -> Column:
@@ -74,7 +74,7 @@ def parse_yy_dd_mm(col: Column) -> Column:
     anything else, or an impossible day or month, gives null.
     """
     ok = col.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$")
-    return F.when(ok, F.try_to_date(col, F.lit("yy.dd.MM")))
+    return F.when(ok, F.try_to_date(col, "yy.dd.MM"))
 
 
 def month_bounds(col: Column, months_back: int) -> tuple[Column, Column]:
