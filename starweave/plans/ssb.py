@@ -133,6 +133,76 @@ def ssb_star_load(spark: SparkSession, root: str, out: str | None = None,
     return tuned
 
 
+# --------------------------------------------------- the four queries, any layout
+
+
+def discount_revenue(lo: DataFrame, year: int = 1997, discounts: tuple[int, int] = (1, 3),
+                     max_quantity: int = 24) -> DataFrame:
+    """One dimension: discount revenue for a year, a discount band and small quantities."""
+    low, high = discounts
+    rows = lo.where(F.col("lo_orderdate").between(year * 10000 + 101, year * 10000 + 1231)
+                    & F.col("lo_discount").between(low, high) & (F.col("lo_quantity") < max_quantity))
+    return rows.agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint")
+                    .alias("revenue"))
+
+
+def brand_revenue(lo: DataFrame, part: DataFrame, supplier: DataFrame, category: str = "PROMO",
+                  region: str = "AMERICA") -> DataFrame:
+    """Two dimensions: revenue by year and brand for a part category and supplier region."""
+    p = part.where(F.col("p_category") == category).select("p_partkey", "p_brand1")
+    s = replicated(supplier.where(F.col("s_region") == region).select("s_suppkey"), DIM_ROWS)
+    per = (lo.join(p, lo.lo_partkey == p.p_partkey)
+           .join(s, lo.lo_suppkey == s.s_suppkey, "left_semi"))
+    out = per.groupBy((F.col("lo_orderdate") / 10000).cast("int").alias("year"),
+                      F.col("p_brand1").alias("brand")).agg(
+        F.sum("lo_revenue").cast("bigint").alias("revenue"))
+    return out.orderBy("year", "brand")
+
+
+def city_drill(lo: DataFrame, customer: DataFrame, supplier: DataFrame,
+               cities: Sequence[str] = ("NATION_15", "NATION_20"), year: int = 1997) -> DataFrame:
+    """Drill-down: revenue by customer city, supplier city and year for chosen cities."""
+    c = replicated(customer.where(F.col("c_city").isin(list(cities))).select("c_custkey", "c_city"),
+                   DIM_ROWS)
+    s = replicated(supplier.where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city"),
+                   DIM_ROWS)
+    rows = lo.where(F.col("lo_orderdate").between(year * 10000 + 101, year * 10000 + 1231))
+    per = rows.join(c, rows.lo_custkey == c.c_custkey).join(s, rows.lo_suppkey == s.s_suppkey)
+    out = per.groupBy("c_city", "s_city", (F.col("lo_orderdate") / 10000).cast("int").alias("year")
+                      ).agg(F.sum("lo_revenue").cast("bigint").alias("revenue"))
+    return out.orderBy(F.col("year"), F.col("revenue").desc(), "c_city", "s_city")
+
+
+def daily_discount_revenue(lineorders: DataFrame, parts: DataFrame) -> DataFrame:
+    """Discount revenue per order date over lineorder rows whose part exists."""
+    j = lineorders.join(parts.select("p_partkey"), lineorders.lo_partkey == parts.p_partkey,
+                        "left_semi")
+    return j.groupBy(F.col("lo_orderdate").alias("orderdate")).agg(
+        F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint").alias("revenue"))
+
+
+def load_layout(spark: SparkSession, loaded: str, layout: str, prefix: str | None = None) -> dict[str, DataFrame]:
+    """The five tables of a loaded layout (``plain`` folders or ``tuned`` bucketed tables)."""
+    tables = {}
+    for name in ("lineorder", "part", "supplier", "customer", "dwdate"):
+        if layout == "tuned" and name in ("lineorder", "part") and prefix:
+            tables[name] = spark.table(f"{prefix}_{name}")
+        else:
+            tables[name] = spark.read.parquet(f"{loaded}/{layout}/{name}")
+    return tables
+
+
+def ssb_queries(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The benchmark's four queries over one loaded layout."""
+    lo = tables["lineorder"]
+    return {"one_dim": discount_revenue(lo),
+            "two_dim": brand_revenue(lo, tables["part"], tables["supplier"]),
+            "drill": city_drill(lo, tables["customer"], tables["supplier"]),
+            "one_dim_same_dist": daily_discount_revenue(lo, tables["part"])}
+
+# ------------------------------------------------------------------- jobs
+
+
 def ssb_discount_revenue(spark: SparkSession, root: str, year: int = 1997,
                          discounts: tuple[int, int] = (1, 3), max_quantity: int = 24) -> DataFrame:
     """Discount revenue for one year, a discount band and quantities below a bound."""
@@ -144,24 +214,14 @@ def ssb_discount_revenue(spark: SparkSession, root: str, year: int = 1997,
     lines = t.lineitem.where((F.col("l_quantity") < max_quantity)
                              & (F.col("l_discount") >= (lo - 0.5) / 100)
                              & (F.col("l_discount") <= (hi + 0.5) / 100))
-    rows = lineorder(t, orders, lines).where(
-        F.col("lo_discount").between(lo, hi) & (F.col("lo_quantity") < max_quantity))
-    return rows.agg(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint")
-                    .alias("revenue"))
+    return discount_revenue(lineorder(t, orders, lines), year, discounts, max_quantity)
 
 
 def ssb_brand_revenue(spark: SparkSession, root: str, category: str = "PROMO",
                       region: str = "AMERICA") -> DataFrame:
     """Revenue by year and brand for one part category and one supplier region."""
     t = Tables(spark, root)
-    part = ssb_part(t).where(F.col("p_category") == category).select("p_partkey", "p_brand1")
-    supp = ssb_supplier(t).where(F.col("s_region") == region).select("s_suppkey")
-    lo = lineorder(t)
-    per = (lo.join(part, lo.lo_partkey == part.p_partkey)
-           .join(supp, lo.lo_suppkey == supp.s_suppkey, "left_semi"))
-    out = per.groupBy(F.col("lo_year").alias("year"), F.col("p_brand1").alias("brand")).agg(
-        F.sum("lo_revenue").cast("bigint").alias("revenue"))
-    return out.orderBy("year", "brand")
+    return brand_revenue(lineorder(t), ssb_part(t), ssb_supplier(t), category, region)
 
 
 def ssb_city_drill(spark: SparkSession, root: str,
@@ -169,23 +229,8 @@ def ssb_city_drill(spark: SparkSession, root: str,
     """Revenue by customer city, supplier city and year for chosen cities in one year."""
     t = Tables(spark, root)
     start, end = _year_range(year)
-    cust = ssb_customer(t).where(F.col("c_city").isin(list(cities))).select("c_custkey", "c_city")
-    supp = ssb_supplier(t).where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city")
     orders = t.orders.where((F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end))
-    lo = lineorder(t, orders)
-    per = (lo.join(cust, lo.lo_custkey == cust.c_custkey)
-           .join(supp, lo.lo_suppkey == supp.s_suppkey))
-    out = per.groupBy("c_city", "s_city", F.col("lo_year").alias("year")).agg(
-        F.sum("lo_revenue").cast("bigint").alias("revenue"))
-    return out.orderBy(F.col("year"), F.col("revenue").desc(), "c_city", "s_city")
-
-
-def daily_discount_revenue(lineorders: DataFrame, parts: DataFrame) -> DataFrame:
-    """Discount revenue per order date over lineorder rows whose part exists."""
-    j = lineorders.join(parts.select("p_partkey"), lineorders.lo_partkey == parts.p_partkey,
-                        "left_semi")
-    return j.groupBy(F.col("lo_orderdate").alias("orderdate")).agg(
-        F.sum(F.col("lo_extendedprice") * F.col("lo_discount")).cast("bigint").alias("revenue"))
+    return city_drill(lineorder(t, orders), ssb_customer(t), ssb_supplier(t), cities, year)
 
 
 def ssb_daily_revenue(spark: SparkSession, root: str, out: str | None = None,
