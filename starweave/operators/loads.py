@@ -98,11 +98,17 @@ def last_write_wins(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
                 partitions: int | None = None) -> None:
-    """Lay out a keyed table: rows hashed by the partition key and, inside each file,
-    sorted by partition key then clustering columns, so a key lookup reads one file
-    and range reads within a partition are ordered."""
+    """Lay out a keyed table in (partition key, clustering) order.
+
+    Rows are range-partitioned on the partition key and the clustering columns and
+    sorted within each file, so a key lookup reads the few files whose min/max
+    statistics cover it, and reads within a partition come back in clustering
+    order.  A partition key holding a large share of the rows is split over
+    several consecutive files instead of landing in one task.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartition(n, *partition_key).sortWithinPartitions(*partition_key, *clustering)
+    order = [*partition_key, *clustering]
+    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     laid.write.mode("overwrite").parquet(path)
 
 

@@ -303,14 +303,19 @@ def star_checks(star: dict[str, DataFrame], unique_keys: bool = True) -> list[q.
     return checks
 
 
-def write_star(star: dict[str, DataFrame], out: str, partitions: dict[str, Sequence[str]] | None = None) -> dict[str, str]:
-    """Write each table to its own folder below ``out`` (a fresh folder: drop and recreate)."""
+def write_star(star: dict[str, DataFrame], out: str,
+               partitions: dict[str, tuple[Sequence[str], Sequence[str]]] | None = None) -> dict[str, str]:
+    """Write each table to its own folder below ``out`` (a fresh folder: drop and recreate).
+
+    ``partitions`` maps a table to its folder columns and the columns that order
+    rows inside a folder.
+    """
     paths = {}
     for table, df in star.items():
         path = f"{out}/{table}"
-        cols = (partitions or {}).get(table)
-        if cols:
-            write_partitioned(df, path, cols)
+        layout = (partitions or {}).get(table)
+        if layout:
+            write_partitioned(df, path, layout[0], layout[1])
         else:
             df.write.mode("overwrite").parquet(path)
         paths[table] = path
@@ -432,9 +437,10 @@ def play_star_lake(spark: SparkSession, root: str, out: str | None = None) -> Da
     log, songs = _inputs(spark, root)
     out = out or run_dir(spark, "play_star_lake")
     star = build_play_star(log, songs, "lake")
-    paths = write_star(star, out, partitions={"songs": ["year", "artist_id"],
-                                              "time": ["year", "month"],
-                                              "songplays": ["year", "month"]})
+    paths = write_star(star, out, partitions={
+        "songs": (["year", "artist_id"], ["song_id"]),
+        "time": (["year", "month"], ["start_time"]),
+        "songplays": (["year", "month"], ["start_time", "session_id"])})
     return spark.read.parquet(paths["songplays"]).select(*LAKE_COLS)
 
 

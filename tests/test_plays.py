@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, rows_of
+from oracle import assert_same, rows_of
 
 from starweave.plans import history, plays
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_of
+from oracle import rows_of
 
 from starweave.plans import rental_views as v
 
