@@ -8,9 +8,12 @@ district (``<nation>-D<key mod 9>``).  A store is a supplier, placed the same
 way.  Money is summed as ``decimal(18,2)``; a line missing any row a query
 joins is dropped, and a null amount adds nothing.
 
-Every plan aggregates as early as its grouping allows: lines are summed per
-(month, supplier) before the supplier's country is looked up, per part before
-the film title, and so on, so the later joins see a fraction of the rows.
+Plans aggregate early where that shrinks the rows: lines are summed per
+(month, supplier) before the supplier's country is looked up, and per part
+before the film title, so the later joins see a fraction of the rows.  Where a
+cell holds about one line (day x rating x customer, title x customer x month)
+the lines meet the dimensions directly; a pre-aggregation there would only add
+a shuffle.
 Only the fixed-size nation and region tables are broadcast, after a size
 check; everything else is left to the planner and adaptive execution.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import date_key
 from starweave.operators.olap import (cube_all, grouping_id_of, grouping_sets, read_cube,
                                       store_cube, union_groupings)
-from starweave.operators.relational import replicated, top_k
+from starweave.operators.relational import is_bounded, replicated, top_k
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 
@@ -41,7 +44,11 @@ def amount(col: str = "l_extendedprice") -> Column:
 
 
 def nations(t: Tables) -> DataFrame:
-    return replicated(t.nation.select("n_nationkey", "n_name", "n_regionkey"), NATION_ROWS)
+    """The nations, broadcast once their size is checked (the check runs once per Tables)."""
+    n = t.nation.select("n_nationkey", "n_name", "n_regionkey")
+    if "nation" not in t.bounded:
+        t.bounded["nation"] = is_bounded(n, NATION_ROWS)
+    return F.broadcast(n) if t.bounded["nation"] else n
 
 
 def _place(name: Column, key: Column, tag: str, modulus: int) -> Column:
@@ -152,9 +159,9 @@ def revenue_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- day x rating x place cube
 
 
-def _day_rating_customer(t: Tables, ratings: Sequence[str] | None = None,
-                         days: Sequence[int] | None = None) -> DataFrame:
-    """(day, rating, customer, revenue), summed per customer before places are joined."""
+def _day_rating_lines(t: Tables, ratings: Sequence[str] | None = None,
+                      days: Sequence[int] | None = None) -> DataFrame:
+    """(day, rating, customer, amount) per sales line; filters reach the part scan."""
     lines = dated_lines(t, "l_partkey", order_cols=[F.dayofmonth("o_orderdate").alias("day"),
                                                      "o_custkey"])
     if days is not None:
@@ -162,8 +169,8 @@ def _day_rating_customer(t: Tables, ratings: Sequence[str] | None = None,
     part = t.part.select("p_partkey", F.col("p_type").alias("rating"))
     if ratings is not None:
         part = part.where(F.col("rating").isin(list(ratings)))
-    rated = lines.join(part, lines.l_partkey == part.p_partkey)
-    return rated.groupBy("day", "rating", "o_custkey").agg(F.sum("amount").alias("revenue"))
+    return lines.join(part, lines.l_partkey == part.p_partkey).select(
+        "day", "rating", "o_custkey", F.col("amount").alias("revenue"))
 
 
 def _top_cells(cells: DataFrame, place: str, k: int = 20) -> DataFrame:
@@ -174,7 +181,9 @@ def _top_cells(cells: DataFrame, place: str, k: int = 20) -> DataFrame:
 
 
 def _by_place(t: Tables, place: str, ratings=None, days=None, places=None) -> DataFrame:
-    per_customer = _day_rating_customer(t, ratings, days)
+    # a (day, rating, customer) cell holds about one line, so lines meet the customers
+    # directly instead of through a pre-aggregation that would not shrink them
+    per_customer = _day_rating_lines(t, ratings, days)
     c = customer_places(t).select("c_custkey", place)
     if places is not None:
         c = c.where(F.col(place).isin(list(places)))
@@ -218,11 +227,10 @@ def revenue_3nf(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = dated_lines(t, "l_partkey", order_cols=[F.month("o_orderdate").alias("month"),
                                                      "o_custkey"])
-    per_key = lines.groupBy("l_partkey", "o_custkey", "month").agg(F.sum("amount").alias("revenue"))
     part = t.part.select("p_partkey", F.col("p_name").alias("title"))
     c = customer_places(t).select("c_custkey", "city")
-    joined = (per_key.join(part, per_key.l_partkey == part.p_partkey)
-              .join(c, per_key.o_custkey == c.c_custkey))
+    joined = (lines.join(part, lines.l_partkey == part.p_partkey)
+              .join(c, lines.o_custkey == c.c_custkey).withColumnRenamed("amount", "revenue"))
     out = joined.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
     return _finish(out, ["title", "city", "month", "revenue"])
 
@@ -249,10 +257,8 @@ def revenue_star(spark: SparkSession, root: str) -> DataFrame:
     fact, dates = star["fact"], star["date"].select("date_key", "month")
     movie = star["movie"].select("movie_key", "title")
     customer = star["customer"].select("customer_key", "city")
-    joined = (fact.join(replicated(dates), "date_key")
-              .groupBy("movie_key", "customer_key", "month")
-              .agg(F.sum("sales_amount").alias("revenue"))
-              .join(movie, "movie_key").join(customer, "customer_key"))
+    joined = (fact.join(replicated(dates), "date_key").join(movie, "movie_key")
+              .join(customer, "customer_key").withColumnRenamed("sales_amount", "revenue"))
     out = joined.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
     return _finish(out, ["title", "city", "month", "revenue"])
 

@@ -28,10 +28,11 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.bounded: dict[str, bool] = {}
         ensure_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name == "bounded":
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
 
