@@ -93,3 +93,11 @@ def overdue_days(start: Column, end: Column, allowed_days: Column) -> Column:
     """Whole days by which ``end - start`` exceeds the allowance, never negative."""
     return F.greatest(whole_days_between(start, end) - allowed_days.cast("bigint"),
                       F.lit(0).cast("bigint"))
+
+
+def stamp_validity(df, as_of=None, start: str = "start_date", end: str = "end_date"):
+    """Set validity start and end to the load date (today unless ``as_of`` is given);
+    no history is kept, so both dates are the same."""
+    import datetime as _dt
+    stamp = F.lit(as_of).cast("date") if isinstance(as_of, _dt.date) else F.current_date()
+    return df.withColumn(start, stamp).withColumn(end, stamp)

@@ -46,6 +46,51 @@ def reset_tables(spark: SparkSession, specs: dict[str, StructType], location: st
         spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet LOCATION '{location}/{name}'")
 
 
+def restage(df: DataFrame, path: str) -> DataFrame:
+    """Clear a staging table and reload it from freshly read files; returns the staged table.
+
+    The new content is written to ``path`` (replacing what was there) and read
+    back, so later steps read the staged copy, not the raw files again.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def apply_defaults(df: DataFrame, schema: StructType, defaults: dict[str, Column]) -> DataFrame:
+    """Shape ``df`` to ``schema``: a column the insert omits takes its default (or null);
+    a column present keeps its values, an explicit null included."""
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def touch_updated(target: DataFrame, changes: DataFrame, keys: Sequence[str],
+                  as_of: Column, stamp: str = "last_update") -> DataFrame:
+    """Apply changed rows to ``target`` by key and stamp ``stamp`` with ``as_of`` on
+    every row that was updated; other rows keep their stamp.  Unmatched changes
+    are inserted, also stamped."""
+    keys = list(keys)
+    rest = [c for c in target.columns if c not in keys and c != stamp]
+    new = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in rest],
+                         F.lit(True).alias("_changed"))
+    joined = target.join(new, keys, "full_outer")
+    out = [F.col(k) for k in keys]
+    for c in target.columns:
+        if c in keys:
+            continue
+        if c == stamp:
+            out.append(F.when(F.col("_changed"), as_of).otherwise(F.col(stamp)).alias(stamp))
+        else:
+            out.append(F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+    return joined.select(*out)
+
+
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                   order_by: Sequence[str | Column]) -> DataFrame:
     """``ON CONFLICT DO NOTHING``: stored rows win, then the first new row per key."""

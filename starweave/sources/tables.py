@@ -38,3 +38,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def register_views(views: dict[str, DataFrame]) -> None:
+    """Name DataFrames as temporary views so SQL can read them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
