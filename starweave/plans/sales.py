@@ -242,7 +242,8 @@ def sales_star_tables(t: Tables) -> dict[str, DataFrame]:
                         F.col("o_custkey").alias("customer_key"),
                         F.col("l_partkey").alias("movie_key"),
                         F.col("amount").alias("sales_amount"))
-    dates = (t.orders.select(F.to_date("o_orderdate").alias("date")).distinct()
+    dates = (t.orders.select(F.to_date("o_orderdate").alias("date")).where(F.col("date").isNotNull())
+             .distinct()
              .select(date_key(F.col("date")).alias("date_key"), "date",
                      F.year("date").alias("year"), F.month("date").alias("month")))
     movie = t.part.select(F.col("p_partkey").alias("movie_key"), F.col("p_name").alias("title"),
@@ -257,7 +258,8 @@ def revenue_star(spark: SparkSession, root: str) -> DataFrame:
     fact, dates = star["fact"], star["date"].select("date_key", "month")
     movie = star["movie"].select("movie_key", "title")
     customer = star["customer"].select("customer_key", "city")
-    joined = (fact.join(replicated(dates), "date_key").join(movie, "movie_key")
+    # a sale without a date keeps its row with no month, as in the normalised answer
+    joined = (fact.join(replicated(dates), "date_key", "left").join(movie, "movie_key")
               .join(customer, "customer_key").withColumnRenamed("sales_amount", "revenue"))
     out = joined.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
     return _finish(out, ["title", "city", "month", "revenue"])

@@ -86,7 +86,7 @@ def ssb_customer(t: Tables) -> DataFrame:
 
 
 def ssb_dwdate(t: Tables) -> DataFrame:
-    days = t.orders.select(F.to_date("o_orderdate").alias("d")).distinct()
+    days = t.orders.select(F.to_date("o_orderdate").alias("d")).where(F.col("d").isNotNull()).distinct()
     d = F.col("d")
     return days.select(date_key(d).alias("d_datekey"), F.date_format(d, "yyyy-MM-dd").alias("d_date"),
                        F.date_format(d, "EEEE").alias("d_dayofweek"),

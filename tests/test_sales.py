@@ -21,7 +21,7 @@ def test_matches_reference_sql(spark, medium, name):
     assert_same(df, medium, getattr(sales, name.upper() + "_SQL"), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["revenue_cube", "revenue_grouping_sets", "revenue_base_cube",
+@pytest.mark.parametrize("name", ["revenue_cube", "revenue_grouping_sets", "revenue_base_cube", "revenue_star",
                                   "revenue_3nf", "top_cities_by_revenue", "sales_by_store"])
 def test_odd_rows_match_reference_sql(spark, odd, name):
     df = getattr(sales, name)(spark, odd)

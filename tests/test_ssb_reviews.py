@@ -76,3 +76,7 @@ def test_gzip_parts_equal_single(spark, scratch):
     write_gzip_delimited(df, scratch + "/s", sep=";", files=1)
     got = {r[0]: r[1:] for r in rows_of(compare_split_loads(spark, scratch + "/p", scratch + "/s"))}
     assert got["parts"] == got["single"] == (50, Decimal("512.5"))
+
+
+def test_star_load_on_odd_tables(spark, odd):
+    assert_same(ssb.ssb_star_load(spark, odd), odd, ssb.SSB_STAR_LOAD_SQL)
