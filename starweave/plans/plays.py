@@ -564,6 +564,62 @@ def staged_log(log: DataFrame) -> DataFrame:
     return log.withColumns({"userId": strict_long(F.col("userId")),
                             "registration": whole_long(F.col("registration"))})
 
+# ------------------------------------------------------- listening analytics
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file and delay in days, the events that arrived after their own day.
+
+    The file's day is the ``yyyy-MM-dd`` in its name; the event's day is the UTC
+    day of ``ts``.  Only rows whose file day is later than their event day count.
+    """
+    log = Tables(spark, root).play_log
+    file_day = F.try_to_date(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
+                             "yyyy-MM-dd")
+    event_day = F.to_date(epoch_ms_to_timestamp(F.col("ts")))
+    delay = F.datediff(file_day, event_day)
+    late = log.where(delay > 0).select("source_file", delay.alias("delay_days"), "page")
+    return late.groupBy("source_file", "delay_days").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("page") == F.lit(NEXT_SONG)).cast("bigint").alias("plays"))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listening session of a known user: plays, distinct songs, first and last
+    play time and the minutes between them (copies of an event count once)."""
+    p = plays(Tables(spark, root).play_log).where(nonempty(F.col("userId")))
+    start = epoch_ms_to_timestamp(F.col("ts"))
+    out = p.groupBy(user_number().alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count_distinct("itemInSession").alias("plays"),
+        F.count_distinct("song", "artist").alias("songs"),
+        F.min(start).alias("first_play"), F.max(start).alias("last_play"),
+        ((F.max("ts") - F.min("ts")) / F.lit(60_000.0)).alias("minutes"))
+    return out.select("user_id", "session_id", F.col("plays").cast("bigint"),
+                      F.col("songs").cast("bigint"), "first_play", "last_play", "minutes")
+
+
+def play_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the four load profiles differ: fact rows, rows matched to a song and
+    distinct users of the song-play fact under each profile."""
+    log, songs = _inputs(spark, root)
+    facts = {
+        "rowstore": match_songs(distinct_plays(log), songs).select(
+            user_number().alias("user_id"), "song_id"),
+        "warehouse": warehouse_fact(log, songs).select("user_id", "song_id"),
+        "scheduled": scheduled_fact(log, songs).select(F.col("userid").alias("user_id"), "song_id"),
+        "lake": lake_fact(log, songs).select(F.col("user_id").try_cast("bigint").alias("user_id"),
+                                             "song_id"),
+    }
+    out = None
+    for profile, fact in facts.items():
+        part = fact.agg(F.count(F.lit(1)).alias("rows"), F.count("song_id").alias("matched"),
+                        F.count_distinct("user_id").alias("users")).select(
+            F.lit(profile).alias("profile"), *[F.col(c).cast("bigint") for c in
+                                               ("rows", "matched", "users")])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # --------------------------------------------------------- reference SQL (DuckDB)
 # Plain-SQL statements of what the jobs of the same name return, over views
 # named after the input tables.  Lookups without arguments use the earliest
@@ -735,3 +791,32 @@ SELECT 'registration', count(registration),
                         OR registration >= 9.223372036854775808e18
                         OR registration <> floor(registration)))
 FROM play_log"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT source_file, page,
+                  date_diff('day', CAST(epoch_ms(ts) AS DATE),
+                            CAST(try_strptime(regexp_extract(source_file,
+                                 '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE))
+                    AS delay_days
+           FROM play_log)
+SELECT source_file, delay_days, count(*) AS rows, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM d WHERE delay_days > 0 GROUP BY 1, 2"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT {_USER} AS user_id, sessionId AS session_id, count(DISTINCT itemInSession) AS plays,
+       count(DISTINCT (song, artist)) FILTER (WHERE song IS NOT NULL AND artist IS NOT NULL) AS songs,
+       min(epoch_ms(ts)) AS first_play, max(epoch_ms(ts)) AS last_play,
+       (max(ts) - min(ts)) / 60000.0 AS minutes
+FROM play_log WHERE page = 'NextSong' AND userId <> ''
+GROUP BY 1, 2"""
+
+PLAY_PROFILE_REPORT_SQL = f"""
+SELECT 'rowstore' AS profile, count(*) AS rows, count(song_id) AS matched,
+       count(DISTINCT user_id) AS users FROM ({PLAY_STAR_ROWSTORE_SQL})
+UNION ALL
+SELECT 'warehouse', count(*), count(song_id), count(DISTINCT user_id) FROM ({PLAY_STAR_WAREHOUSE_SQL})
+UNION ALL
+SELECT 'scheduled', count(*), count(song_id), count(DISTINCT userid) FROM ({PLAY_STAR_SCHEDULED_SQL})
+UNION ALL
+SELECT 'lake', count(*), count(song_id), count(DISTINCT TRY_CAST(user_id AS BIGINT))
+FROM ({PLAY_STAR_LAKE_SQL})"""

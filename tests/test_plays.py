@@ -75,3 +75,11 @@ def test_quality_gate_rejects_unknown_op_and_raises_after_report(spark):
 def test_keyed_layout_sorts_within_files(spark, small, scratch):
     df = history.history_by_user(spark, small, out=scratch + "/hbu")
     assert df.count() == df.select("user_id", "session_id", "item_in_session").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["late_arrivals", "session_summary", "play_profile_report"])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_listening_analytics(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    df = getattr(plays, name)(spark, root)
+    assert_same(df, root, getattr(plays, name.upper() + "_SQL"))
