@@ -125,7 +125,8 @@ class PlayStarLoader:
             play_plans.songs_first(self.songs).write.mode("overwrite").parquet(f"{self.target}/songs")
             play_plans.artists_first(self.songs).write.mode("overwrite").parquet(
                 f"{self.target}/artists")
-        self._check(spark, batch_id)
+        days = [r[0] for r in starts.select("event_date").distinct().collect()]
+        self._check(spark, batch_id, days)
 
     def _refresh_users(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
@@ -146,8 +147,11 @@ class PlayStarLoader:
         merged = (play_plans.merge_users(spark.read.parquet(previous), fresh) if previous else fresh)
         publish_version(merged, root)
 
-    def _check(self, spark: SparkSession, batch_id: int) -> None:
+    def _check(self, spark: SparkSession, batch_id: int, days: list) -> None:
+        """Checks over what this batch touched: its day partitions and the users table."""
         fact = spark.read.parquet(f"{self.target}/songplays")
+        if days:
+            fact = fact.where(F.col("event_date").isin(days))
         users = spark.read.parquet(current_version(spark, f"{self.target}/users"))
         checks = [q.row_count_check("songplays", fact),
                   q.null_key_check("songplays", fact, "songplay_id"),
