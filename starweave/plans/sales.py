@@ -39,6 +39,24 @@ NATION_ROWS = 10_000
 # ---------------------------------------------------------------- building blocks
 
 
+def colocate_orders(spark: SparkSession, root: str, out: str | None = None,
+                    buckets: int | None = None) -> Tables:
+    """Store order lines and orders bucketed alike on the order key, once.
+
+    Every sales query joins lines to their order; on the bucketed copies that
+    join reads matching buckets side by side with no shuffle.  Returns the
+    tables to pass to the sales jobs in place of the root folder.
+    """
+    from starweave.sources.writers import write_bucketed
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "colocated_orders")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = "orders_" + out.rstrip("/").rsplit("/", 1)[-1][:12]
+    write_bucketed(t.lineitem, f"{prefix}_lineitem", "l_orderkey", n, f"{out}/lineitem")
+    write_bucketed(t.orders, f"{prefix}_orders", "o_orderkey", n, f"{out}/orders")
+    return Tables(spark, root, {"lineitem": f"{prefix}_lineitem", "orders": f"{prefix}_orders"})
+
+
 def amount(col: str = "l_extendedprice") -> Column:
     return F.col(col).cast(MONEY)
 

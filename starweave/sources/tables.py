@@ -23,20 +23,40 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the named tables of one root folder."""
+    """Lazy accessor for the named tables of one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``laid_out`` maps table names to catalog tables that hold the same rows in
+    a better layout (for example bucketed on a join key); those are read from
+    the catalog instead of the folder.  A ``Tables`` can be passed wherever a
+    job takes its root folder.
+    """
+
+    def __new__(cls, spark: SparkSession, root: "str | Tables", laid_out: dict[str, str] | None = None):
+        if isinstance(root, Tables) and not laid_out:
+            return root
+        return super().__new__(cls)
+
+    def __init__(self, spark: SparkSession, root: "str | Tables",
+                 laid_out: dict[str, str] | None = None):
+        if isinstance(root, Tables):
+            if not laid_out:
+                return
+            laid_out = {**root.laid_out, **laid_out}
+            root = root.root
         self.spark = spark
         self.root = root
+        self.laid_out = dict(laid_out or {})
         self.bounded: dict[str, bool] = {}
         ensure_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name == "bounded":
+        if name.startswith("_") or name in ("bounded", "laid_out", "root", "spark"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.laid_out:
+            return self.spark.table(self.laid_out[name])
         return read_table(self.spark, self.root, name)
 
 

@@ -68,3 +68,15 @@ def test_materialized_cube_reads_one_partition(spark, small, scratch):
     plan = read_cube(spark, scratch + "/cube", 3)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(grouping_id" in plan
     assert len(rows_of(read_cube(spark, scratch + "/cube", 3))) == 1
+
+
+def test_colocated_layout_gives_same_answers_without_an_order_shuffle(spark, medium, scratch):
+    laid = sales.colocate_orders(spark, medium, out=scratch + "/co")
+    for name in ("revenue_cube", "revenue_3nf", "top_cities_by_revenue"):
+        assert_same(getattr(sales, name)(spark, laid), medium, getattr(sales, name.upper() + "_SQL"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales.dated_lines(laid, "l_suppkey")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(l_orderkey" not in plan
