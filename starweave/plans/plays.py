@@ -471,8 +471,9 @@ def song_at(spark: SparkSession, root: str, session: int | None = None,
         session, item = first[0], first[1]
     hits = log.where((F.col("sessionId") == F.lit(session)) & (F.col("itemInSession") == F.lit(item))
                      & nonempty(F.col("artist")))
+    # (session, item) identifies one event and its copies are exact, so they collapse to one row
     return (hits.select("artist", F.col("song").alias("song_title"),
-                        F.col("length").cast("float").alias("length")).limit(1))
+                        F.col("length").cast("float").alias("length")).distinct())
 
 
 def session_playlist(spark: SparkSession, root: str, user: int | None = None,
