@@ -22,8 +22,8 @@ def _jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation == "DataFrame":
                 yield f"{mod.__name__.rsplit('.', 1)[-1]}.{name}", fn
 
 
