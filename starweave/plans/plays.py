@@ -123,6 +123,15 @@ def users_current(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     names keep their first value and the level takes the latest.  Arrival order
     is ignored, so a late file never overrides a newer level.
     """
+    fresh = user_summaries(log)
+    if stored is None:
+        return fresh.select(*USER_COLS)
+    return merge_users(stored, fresh).select(*USER_COLS)
+
+
+def user_summaries(log: DataFrame) -> DataFrame:
+    """Per user: first names and gender, latest level, and the first and last event
+    positions they came from (kept so later merges can compare)."""
     batch = _user_rows(log)
     per_user = batch.groupBy("user_id").agg(
         F.min_by(F.struct("first_name", "last_name", "gender"),
@@ -130,11 +139,8 @@ def users_current(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         F.max_by(F.col("level"), F.struct(*EVENT_ORDER)).alias("level"),
         F.min(F.struct(*EVENT_ORDER)).alias("first_seen"),
         F.max(F.struct(*EVENT_ORDER)).alias("last_seen"))
-    fresh = per_user.select("user_id", "first.first_name", "first.last_name", "first.gender",
-                            "level", "first_seen", "last_seen")
-    if stored is None:
-        return fresh.select(*USER_COLS)
-    return merge_users(stored, fresh).select(*USER_COLS)
+    return per_user.select("user_id", "first.first_name", "first.last_name", "first.gender",
+                           "level", "first_seen", "last_seen")
 
 
 def merge_users(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -354,9 +360,19 @@ def users_dim_distinct(spark: SparkSession, root: str) -> DataFrame:
     return users_distinct(_inputs(spark, root)[0])
 
 
-def users_dim_current(spark: SparkSession, root: str) -> DataFrame:
-    """Users dimension, one row per user: first names, latest level."""
-    return users_current(_inputs(spark, root)[0])
+def users_dim_current(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Users dimension, one row per user: first names, latest level.
+
+    The plays are merged into the stored users table below ``table_root`` (a
+    new table when absent) and the merge is published as its next version.
+    """
+    from starweave.operators.loads import current_version, publish_version
+    log = _inputs(spark, root)[0]
+    table_root = table_root or run_dir(spark, "users")
+    previous = current_version(spark, table_root)
+    fresh = user_summaries(log)
+    merged = merge_users(spark.read.parquet(previous), fresh) if previous else fresh
+    return spark.read.parquet(publish_version(merged, table_root)).select(*USER_COLS)
 
 
 def time_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +464,9 @@ def star_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Row-count and null-key checks over the five row-store tables; fails if any fails."""
     log, songs = _inputs(spark, root)
     star = build_play_star(log, songs, "rowstore")
-    return q.quality_gate(spark, star_checks(star, unique_keys=False))
+    report = run_dir(spark, "star_quality_gate")
+    q.quality_gate(spark, star_checks(star, unique_keys=False), report_path=report)
+    return spark.read.parquet(report)
 
 # --------------------------------------------------------------- lookups
 
@@ -553,9 +571,12 @@ def log_null_check(spark: SparkSession, root: str) -> DataFrame:
     return q.null_counts(Tables(spark, root).play_log)
 
 
-def log_stage_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Values and conversion failures for the user id and the registration time."""
+def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage the log with numeric user ids and registration times (failed values
+    become null in the staged table) and report values and failures per column."""
     log = Tables(spark, root).play_log
+    out = out or run_dir(spark, "staged_log")
+    staged_log(log).write.mode("overwrite").parquet(out)
     return cast_failures(log, {"userId": strict_long(F.col("userId")),
                                "registration": whole_long(F.col("registration"))})
 

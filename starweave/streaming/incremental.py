@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from starweave.functions.dates import epoch_ms_to_timestamp, parse_yy_dd_mm
 from starweave.functions.keys import surrogate_key
-from starweave.functions.text import nonempty, strict_long
+from starweave.functions.text import strict_long
 from starweave.operators import quality as q
 from starweave.operators.loads import _fs, current_version, publish_version
 from starweave.operators.relational import first_by_key
@@ -130,18 +130,7 @@ class PlayStarLoader:
 
     def _refresh_users(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        rows = (play_plans.plays(batch).where(nonempty(F.col("userId")))
-                .select(strict_long(F.col("userId")).alias("user_id"),
-                        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-                        "gender", "level", *play_plans.EVENT_ORDER))
-        fresh = rows.groupBy("user_id").agg(
-            F.min_by(F.struct("first_name", "last_name", "gender"),
-                     F.struct(*play_plans.EVENT_ORDER)).alias("first"),
-            F.max_by(F.col("level"), F.struct(*play_plans.EVENT_ORDER)).alias("level"),
-            F.min(F.struct(*play_plans.EVENT_ORDER)).alias("first_seen"),
-            F.max(F.struct(*play_plans.EVENT_ORDER)).alias("last_seen"))
-        fresh = fresh.select("user_id", "first.first_name", "first.last_name", "first.gender",
-                             "level", "first_seen", "last_seen")
+        fresh = play_plans.user_summaries(batch)
         root = f"{self.target}/users"
         previous = current_version(spark, root)
         merged = (play_plans.merge_users(spark.read.parquet(previous), fresh) if previous else fresh)

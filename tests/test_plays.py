@@ -83,3 +83,11 @@ def test_listening_analytics(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = getattr(plays, name)(spark, root)
     assert_same(df, root, getattr(plays, name.upper() + "_SQL"))
+
+
+def test_users_merge_into_stored_table(spark, small, scratch):
+    from starweave.operators.loads import versions
+    first = rows_of(plays.users_dim_current(spark, small, table_root=scratch + "/users"))
+    again = rows_of(plays.users_dim_current(spark, small, table_root=scratch + "/users"))
+    assert sorted(first) == sorted(again)
+    assert versions(spark, scratch + "/users") == [1, 2]
