@@ -57,7 +57,10 @@ def merge_into_partitions(batch: DataFrame, path: str, part_col: str, merge: Mer
     else:
         existing = batch.limit(0)
     merged = checkpointed(merge(existing.select(*batch.columns), batch))
-    (merged.repartition(part_col).write.mode("overwrite")
+    # range on (day, row hash): a day holding most of the batch is written by several tasks
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in merged.columns])
+    (merged.repartitionByRange(n, F.col(part_col), spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
 
