@@ -192,7 +192,12 @@ def match_songs(play_rows: DataFrame, songs: DataFrame) -> DataFrame:
 
     Among several matching songs the smallest song id wins; no match gives nulls.
     """
-    return lookup_first(play_rows, song_catalog(songs),
+    return match_catalog(play_rows, song_catalog(songs))
+
+
+def match_catalog(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``match_songs`` against a prepared ``song_catalog``."""
+    return lookup_first(play_rows, catalog,
                         on=[("song", "title"), ("artist", "name"), ("length", "duration")],
                         take=["song_id", "artist_id"], order_by=["song_id"])
 

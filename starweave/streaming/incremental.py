@@ -78,9 +78,9 @@ PLAY_FACT_COLS = ("songplay_id", "session_id", "item_in_session", "start_time",
                   "song_id", "artist_id", "location", "user_agent")
 
 
-def _play_rows(batch: DataFrame, songs: DataFrame) -> DataFrame:
+def _play_rows(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     p = play_plans.distinct_plays(batch)
-    matched = play_plans.match_songs(p, songs)
+    matched = play_plans.match_catalog(p, catalog)
     start = epoch_ms_to_timestamp(F.col("ts"))
     return matched.select(
         "ts", F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
@@ -100,10 +100,18 @@ class PlayStarLoader:
     def __init__(self, songs: DataFrame, target: str):
         self.songs = songs
         self.target = target.rstrip("/")
+        self._catalog: DataFrame | None = None
+
+    def catalog(self) -> DataFrame:
+        """The (title, artist, duration) song lookup, built once and checkpointed:
+        song files do not change while the stream runs."""
+        if self._catalog is None:
+            self._catalog = checkpointed(play_plans.song_catalog(self.songs))
+        return self._catalog
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = checkpointed(_play_rows(batch, self.songs))
+        rows = checkpointed(_play_rows(batch, self.catalog()))
         keys = ["session_id", "item_in_session"]
         numbered = surrogate_key(rows, ["ts", "session_id", "item_in_session"], "songplay_id",
                                  start=batch_id << 32).drop("ts")
