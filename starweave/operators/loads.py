@@ -142,7 +142,7 @@ def last_write_wins(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
 
 
 def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
-                partitions: int | None = None) -> None:
+                partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Lay out a keyed table in (partition key, clustering) order.
 
     Rows are range-partitioned on the partition key and the clustering columns and
@@ -154,7 +154,7 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clusteri
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [*partition_key, *clustering]
     laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    laid.write.mode("overwrite").parquet(path)
+    laid.write.mode(mode).parquet(path)
 
 
 _VERSION = re.compile(r"v=(\d+)$")
@@ -193,5 +193,5 @@ def publish_version(df: DataFrame, table_root: str) -> str:
     """
     found = versions(df.sparkSession, table_root)
     path = f"{table_root}/v={(found[-1] + 1 if found else 1):06d}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path

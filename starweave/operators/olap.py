@@ -92,9 +92,10 @@ def union_groupings(df: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[
     return _typed(out, types)
 
 
-def store_cube(cube: DataFrame, path: str, gid: str = "grouping_id") -> None:
+def store_cube(cube: DataFrame, path: str, gid: str = "grouping_id",
+               mode: str = "errorifexists") -> None:
     """Store a cube once, one folder per grouping id, so a grouping reads one folder."""
-    cube.repartition(gid).write.mode("overwrite").partitionBy(gid).parquet(path)
+    cube.repartition(gid).write.mode(mode).partitionBy(gid).parquet(path)
 
 
 def read_cube(spark: SparkSession, path: str, grouping: int | None = None,

@@ -328,7 +328,7 @@ def write_star(star: dict[str, DataFrame], out: str,
         if layout:
             write_partitioned(df, path, layout[0], layout[1])
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
         paths[table] = path
     return paths
 
@@ -420,10 +420,11 @@ def play_star_warehouse(spark: SparkSession, root: str, out: str | None = None)
 
 def write_star_staging(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     """Replace the staging tables with freshly typed copies."""
+    from starweave.operators.loads import restage
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        restage(df, paths[name])
     return paths
 
 
@@ -581,7 +582,7 @@ def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) ->
     become null in the staged table) and report values and failures per column."""
     log = Tables(spark, root).play_log
     out = out or run_dir(spark, "staged_log")
-    staged_log(log).write.mode("overwrite").parquet(out)
+    staged_log(log).write.parquet(out)
     return cast_failures(log, {"userId": strict_long(F.col("userId")),
                                "registration": whole_long(F.col("registration"))})
 

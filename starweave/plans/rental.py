@@ -198,9 +198,9 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None) -
                .select(F.col("film_id").alias("old_id"),
                        (F.col("film_id") + F.lit(1_000_000)).alias("new_id")))
     out = out or run_dir(spark, "cascade_key_update")
-    q.cascade_key_update(t.film, "film_id", key_map).write.mode("overwrite").parquet(f"{out}/film")
+    q.cascade_key_update(t.film, "film_id", key_map).write.parquet(f"{out}/film")
     inventory = q.cascade_key_update(t.inventory, "film_id", key_map)
-    inventory.write.mode("overwrite").parquet(f"{out}/inventory")
+    inventory.write.parquet(f"{out}/inventory")
     return spark.read.parquet(f"{out}/inventory").select("inventory_id", "film_id", "store_id",
                                                           "last_update")
 
@@ -212,11 +212,11 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
     targets = t.film.where(F.col("rating") == "NC-17").select("film_id")
     report = q.restrict_delete(targets, "film_id", t.inventory, "film_id")
     out = out or run_dir(spark, "restrict_delete")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
     blocked = report.where("blocked").limit(1).count() > 0
     remaining = t.film if blocked else t.film.join(targets, "film_id", "left_anti")
-    remaining.write.mode("overwrite").parquet(f"{out}/film")
+    remaining.write.parquet(f"{out}/film")
     return report
 
 # ------------------------------------------------------------ checks
@@ -332,8 +332,8 @@ def sales_star(spark: SparkSession, root: str, out: str | None = None,
     dims = {"date": sales_date_rows(t.payment), "customer": customer_rows(t.patron, stamp),
             "movie": movie_rows(t.film, t.film_language), "store": store_rows(t.inventory, stamp)}
     for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{out}/dim_{name}")
-    sales_fact_rows(t).write.mode("overwrite").parquet(f"{out}/fact_sales")
+        df.write.parquet(f"{out}/dim_{name}")
+    sales_fact_rows(t).write.parquet(f"{out}/fact_sales")
     fact = spark.read.parquet(f"{out}/fact_sales")
     stored = {n: spark.read.parquet(f"{out}/dim_{n}") for n in dims}
     checks = []

@@ -112,7 +112,7 @@ def tuned_writer(buckets: int, prefix: str):
         elif name == "part":
             write_bucketed(df, f"{prefix}_part", "p_partkey", buckets, path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
     return write
 
 

@@ -97,7 +97,7 @@ def trending_star(spark: SparkSession, root: str, out: str | None = None) -> Dat
     chosen = chosen_rows(t.trending_videos)
     fact = surrogate_key(fact_rows(chosen), ["video_id"], "id", start=1)
     write_sorted(category_pairs(t.category_docs), f"{out}/category", ["category_id", "title"])
-    video_rows(chosen).write.mode("overwrite").parquet(f"{out}/video")
+    video_rows(chosen).write.parquet(f"{out}/video")
     write_partitioned(fact, f"{out}/trending", ["trending_date"], ["video_id"])
     loaded = {name: spark.read.parquet(f"{out}/{name}") for name in ("trending", "video", "category")}
     q.quality_gate(spark, [q.row_count_check(n, df) for n, df in loaded.items()],

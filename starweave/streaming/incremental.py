@@ -133,8 +133,8 @@ class PlayStarLoader:
             starts, "start_time")
         merge_into_partitions(time_rows, f"{self.target}/time", "event_date", union_distinct)
         if not _exists(spark, f"{self.target}/songs"):
-            play_plans.songs_first(self.songs).write.mode("overwrite").parquet(f"{self.target}/songs")
-            play_plans.artists_first(self.songs).write.mode("overwrite").parquet(
+            play_plans.songs_first(self.songs).write.parquet(f"{self.target}/songs")
+            play_plans.artists_first(self.songs).write.parquet(
                 f"{self.target}/artists")
         days = [r[0] for r in starts.select("event_date").distinct().collect()]
         self._check(spark, batch_id, days)
@@ -156,7 +156,9 @@ class PlayStarLoader:
         checks = [q.row_count_check("songplays", fact),
                   q.null_key_check("songplays", fact, "songplay_id"),
                   q.null_key_check("users", users, "user_id")]
-        q.quality_gate(spark, checks, report_path=f"{self.target}/_quality/batch={batch_id}")
+        # a replayed batch rewrites its own report
+        q.quality_gate(spark, checks, report_path=f"{self.target}/_quality/batch={batch_id}",
+                       report_mode="overwrite")
 
 
 def play_star_stream(spark: SparkSession, landing: str, schema: StructType, songs: DataFrame,
