@@ -298,13 +298,13 @@ def build_play_star(log: DataFrame, songs: DataFrame, profile: str = "rowstore")
     raise ValueError(f"unknown profile {profile!r}")
 
 
-def star_checks(star: dict[str, DataFrame], unique_keys: bool = True) -> list[q.Check]:
+def star_checks(star: dict[str, DataFrame], unique_keys: bool = True,
+                keys: dict[str, str] | None = None) -> list[q.Check]:
     """Row count and null-key checks for every table (and duplicate keys when asked)."""
+    keys = {**STAR_KEYS, **(keys or {})}
     checks = []
     for table, df in star.items():
-        key = STAR_KEYS[table] if table in STAR_KEYS else None
-        if key is None or key not in df.columns:
-            key = {"songplays": "playid", "users": "userid"}.get(table, key)
+        key = keys[table]
         checks.append(q.row_count_check(table, df))
         checks.append(q.null_key_check(table, df, key))
         if unique_keys:

@@ -31,7 +31,7 @@ from starweave.operators.loads import _fs, current_version, publish_version
 from starweave.operators.relational import first_by_key
 from starweave.plans import plays as play_plans
 from starweave.plans import trending as trending_plans
-from starweave.session import checkpointed
+from starweave.session import checkpointed, ensure_utc
 
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -165,6 +165,7 @@ def play_star_stream(spark: SparkSession, landing: str, schema: StructType, song
                      target: str, checkpoint: str, fmt: str = "json",
                      files_per_batch: int | None = None) -> DataFrame:
     """Run the incremental song-play load over every file in ``landing``; return the fact."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -227,6 +228,7 @@ def trending_stream(spark: SparkSession, landing: str, schema: StructType, targe
                     checkpoint: str, fmt: str = "parquet",
                     files_per_batch: int | None = None) -> DataFrame:
     """Run the incremental trending load over every export in ``landing``; return the fact."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
