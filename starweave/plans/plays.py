@@ -28,7 +28,6 @@ from starweave.functions.dates import date_parts, epoch_ms_to_second, epoch_ms_t
 from starweave.functions.keys import hash_key, surrogate_key
 from starweave.functions.text import nonempty, strict_long
 from starweave.operators import quality as q
-from starweave.operators.loads import upsert
 from starweave.operators.relational import first_by_key, lookup_first
 from starweave.schemas import LOG_CONTRACT, LOG_SCHEMA, SONG_SCHEMA
 from starweave.session import run_dir

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same, rows_of
+from oracle import assert_same
 
 from starweave.plans import trending
 
