@@ -78,6 +78,19 @@ def lookup_first(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
     return joined.drop(*[f"_k{i}" for i in range(len(on))])
 
 
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]],
+              max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact to its dimensions: ``dims`` lists (dimension, key, how).
+
+    Each dimension is joined on its key in the order given; one whose size is
+    proven below ``max_rows`` is broadcast, the others are shuffled joins.
+    """
+    out = fact
+    for dim, key, how in dims:
+        out = out.join(replicated(dim, max_rows), key, how)
+    return out
+
+
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order_by).limit(k)

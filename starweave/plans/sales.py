@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import date_key
 from starweave.operators.olap import (cube_all, grouping_id_of, grouping_sets, read_cube,
                                       store_cube, union_groupings)
-from starweave.operators.relational import is_bounded, replicated, top_k
+from starweave.operators.relational import is_bounded, join_star, replicated, top_k
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 
@@ -277,8 +277,9 @@ def revenue_star(spark: SparkSession, root: str) -> DataFrame:
     movie = star["movie"].select("movie_key", "title")
     customer = star["customer"].select("customer_key", "city")
     # a sale without a date keeps its row with no month, as in the normalised answer
-    joined = (fact.join(replicated(dates), "date_key", "left").join(movie, "movie_key")
-              .join(customer, "customer_key").withColumnRenamed("sales_amount", "revenue"))
+    joined = join_star(fact, [(dates, "date_key", "left"), (movie, "movie_key", "inner"),
+                              (customer, "customer_key", "inner")]
+                       ).withColumnRenamed("sales_amount", "revenue")
     out = joined.groupBy("title", "city", "month").agg(F.sum("revenue").alias("revenue"))
     return _finish(out, ["title", "city", "month", "revenue"])
 
