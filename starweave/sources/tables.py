@@ -47,17 +47,22 @@ class Tables:
         self.root = root
         self.laid_out = dict(laid_out or {})
         self.bounded: dict[str, bool] = {}
+        self.frames: dict[str, DataFrame] = {}
         ensure_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("bounded", "laid_out", "root", "spark"):
+        if name.startswith("_") or name in ("bounded", "laid_out", "root", "spark", "frames"):
             raise AttributeError(name)
         return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.laid_out:
-            return self.spark.table(self.laid_out[name])
-        return read_table(self.spark, self.root, name)
+        """The table as a lazy DataFrame; its files are listed once per ``Tables``."""
+        if name not in self.frames:
+            if name in self.laid_out:
+                self.frames[name] = self.spark.table(self.laid_out[name])
+            else:
+                self.frames[name] = read_table(self.spark, self.root, name)
+        return self.frames[name]
 
 
 def register_views(views: dict[str, DataFrame]) -> None:
