@@ -112,13 +112,26 @@ def _finish(df: DataFrame, cols: Sequence[str], money_type: str = TOTAL) -> Data
 MONTH_COUNTRY = ["month", "country"]
 
 
-def month_store_country_cells(t: Tables) -> DataFrame:
-    """(month, store country, amount) rows, summed per (month, supplier) first."""
-    lines = dated_lines(t, "l_suppkey", order_cols=[F.month("o_orderdate").alias("month")])
-    per_supplier = lines.groupBy("month", "l_suppkey").agg(F.sum("amount").alias("revenue"))
+def period_store_country_cells(t: Tables, period: str, expr: Column) -> DataFrame:
+    """(period, store country, revenue) rows, summed per (period, supplier) first."""
+    lines = dated_lines(t, "l_suppkey", order_cols=[expr.alias(period)])
+    per_supplier = lines.groupBy(period, "l_suppkey").agg(F.sum("amount").alias("revenue"))
     s = supplier_places(t).select("s_suppkey", "country")
     return (per_supplier.join(s, per_supplier.l_suppkey == s.s_suppkey)
-            .select("month", "country", "revenue"))
+            .select(period, "country", "revenue"))
+
+
+def month_store_country_cells(t: Tables) -> DataFrame:
+    """(month, store country, revenue) rows, summed per (month, supplier) first."""
+    return period_store_country_cells(t, "month", F.month("o_orderdate"))
+
+
+def revenue_cube_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by ISO week number (years merged) and store country, with every
+    subtotal and the grand total: the cube at the grain weekly reports use."""
+    cells = period_store_country_cells(Tables(spark, root), "week", F.weekofyear("o_orderdate"))
+    cube = cube_all(cells, ["week", "country"], {"revenue": "revenue"})
+    return _finish(cube, ["week", "country", "revenue", "grouping_id"])
 
 
 def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -489,3 +502,9 @@ SELECT s.s_suppkey AS store_id,
        s.s_name AS manager, SUM({_AMOUNT}) AS total_sales
 FROM lineitem l{_STORE_COUNTRY}
 GROUP BY 1, 2, 3"""
+
+REVENUE_CUBE_BY_WEEK_SQL = f"""
+SELECT CAST(week(o.o_orderdate) AS INTEGER) AS week, n.n_name AS country, SUM({_AMOUNT}) AS revenue,
+       CAST(GROUPING(week(o.o_orderdate), n.n_name) AS INTEGER) AS grouping_id
+{_SALES_FROM}{_STORE_COUNTRY}
+GROUP BY CUBE (week(o.o_orderdate), n.n_name)"""

@@ -12,7 +12,8 @@ JOBS = ["revenue_cube", "revenue_union_groupings", "revenue_grouping_sets", "rev
         "revenue_cube_slice", "revenue_cube_dice", "revenue_roll_up", "revenue_drill_down",
         "revenue_cube_materialized", "revenue_by_month_country", "revenue_3nf", "revenue_star",
         "top_films_by_revenue", "top_cities_by_revenue", "revenue_by_month_number",
-        "top_districts_by_addresses", "payment_details", "sales_by_category", "sales_by_store"]
+        "top_districts_by_addresses", "payment_details", "sales_by_category", "sales_by_store",
+        "revenue_cube_by_week"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -22,6 +23,7 @@ def test_matches_reference_sql(spark, medium, name):
 
 
 @pytest.mark.parametrize("name", ["revenue_cube", "revenue_grouping_sets", "revenue_base_cube", "revenue_star",
+                                  "revenue_cube_by_week",
                                   "revenue_3nf", "top_cities_by_revenue", "sales_by_store"])
 def test_odd_rows_match_reference_sql(spark, odd, name):
     df = getattr(sales, name)(spark, odd)
