@@ -38,16 +38,18 @@ NOT_UPPER = bytes(c for c in range(256) if not 65 <= c <= 90)
 NOT_LETTER = bytes(c for c in range(128) if not (65 <= c <= 90 or 97 <= c <= 122))
 NOT_DIGIT = bytes(c for c in range(256) if not 48 <= c <= 57)
 CONTINUATION = bytes(range(0x80, 0xC0))
-N_FEATURES = 9
+N_FEATURES = 11
 
 
 def line_features(line: bytes, words: list[bytes], seen: bool) -> list[float]:
     """What the field knows of a line: shares between 0 and 1, constant first."""
     n = len(words)
-    letters = len(line.translate(None, NOT_LETTER))
+    letters, symbols = len(line.translate(None, NOT_LETTER)), len(SYMBOLS.findall(line))
     return [
         1.0,
-        min(1.0, len(SYMBOLS.findall(line)) / n),
+        min(1.0, symbols / n),
+        float(symbols > 0.1 * n),
+        float(len(set(words)) < 0.5 * n),
         min(1.0, line.count(b"!") / n),
         len(line.translate(None, NOT_UPPER)) / max(1, letters),
         1.0 - len(set(words)) / n,
