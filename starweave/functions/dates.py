@@ -62,11 +62,6 @@ def date_parts(col: Column, weekday_style: str = "name") -> dict[str, Column]:
     }
 
 
-def parse_date(col: Column, fmt: str) -> Column:
-    """Parse text with ``fmt``; text that does not parse gives null instead of failing."""
-    return F.try_to_date(col, fmt)
-
-
 def parse_yy_dd_mm(col: Column) -> Column:
     """Parse chart dates written ``yy.dd.MM`` (two-digit years are 2000-2099).
 

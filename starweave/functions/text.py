@@ -8,14 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def concat_text(*cols: Column) -> Column:
-    """Concatenate; null when any part is null."""
-    return F.concat(*cols)
-
-
 def capitalize(col: Column) -> Column:
     """Upper-case the first character and lower-case the rest of the whole text."""
-    return F.concat(F.upper(F.substring(col, 1, 1)), F.lower(F.substring(col, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(col, 1, 1)), F.lower(F.substr(col, F.lit(2))))
 
 
 def split_tags(col: Column) -> Column:
@@ -33,7 +28,7 @@ def nonempty(col: Column) -> Column:
 
 def strict_long(col: Column) -> Column:
     """Text to a 64-bit integer when it is an optional sign and digits, else null."""
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("bigint"))
 
 
 # English stop words dropped from full-text terms (they keep their positions).

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starweave.operators.relational import first_by_key
+
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -134,11 +136,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], update_cols
 
 def last_write_wins(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep the last row per primary key by ``order_by``, as a keyed store overwrites."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(*_order(order_by), *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    return first_by_key(df, keys, order_by, descending=True)
 
 
 def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str],
@@ -151,9 +149,8 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str], clusteri
     order.  A partition key holding a large share of the rows is split over
     several consecutive files instead of landing in one task.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [*partition_key, *clustering]
-    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid = df.repartitionByRange(*[partitions] if partitions else [], *order).sortWithinPartitions(*order)
     laid.write.mode(mode).parquet(path)
 
 
@@ -166,15 +163,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Committed versions of a versioned table, oldest first."""
+def versions(spark: SparkSession, table_root: str, committed: bool = True) -> list[int]:
+    """Versions of a versioned table, oldest first; with ``committed`` only complete ones."""
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         m = _VERSION.search(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -185,13 +182,18 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     return f"{table_root}/v={found[-1]:06d}" if found else None
 
 
+def next_version(spark: SparkSession, table_root: str) -> str:
+    """An unused version folder, numbered after the highest one, complete or not."""
+    found = versions(spark, table_root, committed=False)
+    return f"{table_root}/v={(found[-1] + 1 if found else 1):06d}"
+
+
 def publish_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as the next version of a table and return its folder.
 
-    Readers of the previous version are unaffected; a version counts once its
-    ``_SUCCESS`` marker exists, so a failed write is simply ignored.
+    Readers of the previous version are unaffected.  A version counts once its
+    ``_SUCCESS`` marker exists; what a failed write left behind is passed over.
     """
-    found = versions(df.sparkSession, table_root)
-    path = f"{table_root}/v={(found[-1] + 1 if found else 1):06d}"
+    path = next_version(df.sparkSession, table_root)
     df.write.parquet(path)
     return path

@@ -19,6 +19,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.sources.writers import write_partitioned
+
 
 def _cells(df: DataFrame, dims: Sequence[str], measures: dict[str, Column | str]) -> DataFrame:
     aggs = [F.sum(m if isinstance(m, Column) else F.col(m)).alias(name)
@@ -94,8 +96,11 @@ def union_groupings(df: DataFrame, dims: Sequence[str], sets: Sequence[Sequence[
 
 def store_cube(cube: DataFrame, path: str, gid: str = "grouping_id",
                mode: str = "errorifexists") -> None:
-    """Store a cube once, one folder per grouping id, so a grouping reads one folder."""
-    cube.repartition(gid).write.mode(mode).partitionBy(gid).parquet(path)
+    """Store a cube once, one folder per grouping id, so a grouping reads one folder.
+
+    The finest grouping holds most rows; it is split over several tasks.
+    """
+    write_partitioned(cube, path, [gid], mode=mode)
 
 
 def read_cube(spark: SparkSession, path: str, grouping: int | None = None,

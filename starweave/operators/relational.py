@@ -2,58 +2,36 @@
 
 Where a step is one DataFrame call (``drop``, ``where``, ``like``) the plans
 use Spark directly; the helpers here add a semantic Spark lacks as one call:
-a deterministic "first row per key", a first-match lookup, a size-checked
-broadcast, a total-order top-k.
+a deterministic "first row per key", a first-match lookup, a total-order top-k.
+How a join is carried out is left to the planner, which knows the sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that may be copied to every executor.  The check
-# runs a bounded count (limit + 1), so it never scans more than this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def _cols(names: Iterable[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def replicated(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast when its size is proven small.
-
-    Above the bound no hint is given: the planner keeps a shuffled join and
-    adaptive execution may still switch to broadcast from runtime sizes.
-    """
-    return F.broadcast(dim) if is_bounded(dim, max_rows) else dim
-
-
 def first_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
                  descending: bool = False) -> DataFrame:
     """Keep one row per key: the first by ``order_by`` (or the last if descending).
 
     Ties on ``order_by`` are broken by the remaining columns, so the survivor is
-    deterministic whatever the input order or partitioning.  Planned as an
-    aggregate with ``min_by``/``max_by`` over a struct, so map-side partial
-    aggregation shrinks a hot key to one row per task before the shuffle.
+    deterministic whatever the input order or partitioning.  Planned as the
+    minimum or maximum of one struct that starts with the order columns, so
+    map-side partial aggregation shrinks a hot key to one row per task.
     """
     keys = list(keys)
-    order = _cols(order_by)
     rest = [c for c in df.columns if c not in keys]
-    order_names = {c for c in order_by if isinstance(c, str)}
-    tie_break = [F.col(c) for c in rest if c not in order_names]
-    ordering = F.struct(*order, *tie_break)
-    payload = F.struct(*[F.col(c) for c in rest])
-    pick = F.max_by if descending else F.min_by
-    picked = df.groupBy(*keys).agg(pick(payload, ordering).alias("_row"))
+    leading = [c for c in order_by if isinstance(c, str) and c in rest]
+    computed = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if len(leading) == len(order_by):
+        fields = [F.col(c) for c in dict.fromkeys([*leading, *rest])]
+    else:
+        fields = [c.alias(f"_order{i}") for i, c in enumerate(computed)] + [F.col(c) for c in rest]
+    pick = F.max if descending else F.min
+    picked = df.groupBy(*keys).agg(pick(F.struct(*fields)).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
@@ -78,16 +56,11 @@ def lookup_first(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]],
     return joined.drop(*[f"_k{i}" for i in range(len(on))])
 
 
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]],
-              max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact to its dimensions: ``dims`` lists (dimension, key, how).
-
-    Each dimension is joined on its key in the order given; one whose size is
-    proven below ``max_rows`` is broadcast, the others are shuffled joins.
-    """
+def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Join a fact to its dimensions in the order given: ``dims`` lists (dimension, key, how)."""
     out = fact
     for dim, key, how in dims:
-        out = out.join(replicated(dim, max_rows), key, how)
+        out = out.join(dim, key, how)
     return out
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.text import nonempty, strict_long
-from starweave.operators.loads import last_write_wins, use_namespace, write_keyed
+from starweave.operators.loads import last_write_wins, next_version, use_namespace, write_keyed
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_csv_quoted
@@ -88,8 +88,9 @@ KEYED = {
 def _keyed_job(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
     build, partition_key, clustering = KEYED[name]
     out = out or run_dir(spark, name)
-    write_keyed(build(Tables(spark, root).play_log), out, partition_key, clustering)
-    return spark.read.parquet(out)
+    path = next_version(spark, out)
+    write_keyed(build(Tables(spark, root).play_log), path, partition_key, clustering)
+    return spark.read.parquet(path)
 
 
 def history_by_session(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -118,12 +119,16 @@ def keyed_history_load(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, "keyed_history")
     log = Tables(spark, root).play_log
     events = consolidate_events(log)
-    write_csv_quoted(events, f"{out}/event_datafile_new")
+    write_csv_quoted(events, next_version(spark, f"{out}/event_datafile_new"))
     current = spark.catalog.currentDatabase()
     use_namespace(spark, keyspace)
     try:
         for name, (build, partition_key, clustering) in KEYED.items():
-            write_keyed(build(log), f"{out}/{name}", partition_key, clustering)
+            path = next_version(spark, f"{out}/{name}")
+            write_keyed(build(log), path, partition_key, clustering)
+            # the table only points at its newest version, so nothing stored is dropped
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            spark.catalog.createTable(name, path=path, source="parquet")
     finally:
         spark.catalog.setCurrentDatabase(current)
     return events

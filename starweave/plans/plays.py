@@ -28,6 +28,7 @@ from starweave.functions.dates import date_parts, epoch_ms_to_second, epoch_ms_t
 from starweave.functions.keys import hash_key, surrogate_key
 from starweave.functions.text import nonempty, strict_long
 from starweave.operators import quality as q
+from starweave.operators.loads import next_version, publish_version
 from starweave.operators.relational import first_by_key, lookup_first
 from starweave.schemas import LOG_CONTRACT, LOG_SCHEMA, SONG_SCHEMA
 from starweave.session import run_dir
@@ -315,14 +316,17 @@ def star_checks(star: dict[str, DataFrame], unique_keys: bool = True,
 
 def write_star(star: dict[str, DataFrame], out: str,
                partitions: dict[str, tuple[Sequence[str], Sequence[str]]] | None = None) -> dict[str, str]:
-    """Write each table to its own folder below ``out`` (a fresh folder: drop and recreate).
+    """Write each table as a new version below ``out``; returns the versions' folders.
+
+    A job can therefore be repeated with the same ``out``: readers of the last
+    version are unaffected, and what a failed run left behind is passed over.
 
     ``partitions`` maps a table to its folder columns and the columns that order
     rows inside a folder.
     """
     paths = {}
     for table, df in star.items():
-        path = f"{out}/{table}"
+        path = next_version(df.sparkSession, f"{out}/{table}")
         layout = (partitions or {}).get(table)
         if layout:
             write_partitioned(df, path, layout[0], layout[1])
@@ -370,7 +374,7 @@ def users_dim_current(spark: SparkSession, root: str, table_root: str | None = N
     The plays are merged into the stored users table below ``table_root`` (a
     new table when absent) and the merge is published as its next version.
     """
-    from starweave.operators.loads import current_version, publish_version
+    from starweave.operators.loads import current_version
     log = _inputs(spark, root)[0]
     table_root = table_root or run_dir(spark, "users")
     previous = current_version(spark, table_root)
@@ -448,7 +452,7 @@ def play_star_scheduled(spark: SparkSession, root: str, out: str | None = None)
     checks = []
     for table, df in stored.items():
         checks += [q.row_count_check(table, df), q.null_key_check(table, df, keys[table])]
-    q.quality_gate(spark, checks, report_path=f"{out}/_quality")
+    q.quality_gate(spark, checks, report_path=next_version(spark, f"{out}/_quality"))
     return fact.select(*SCHEDULED_COLS)
 
 
@@ -581,7 +585,7 @@ def log_stage_conform(spark: SparkSession, root: str, out: str | None = None) ->
     become null in the staged table) and report values and failures per column."""
     log = Tables(spark, root).play_log
     out = out or run_dir(spark, "staged_log")
-    staged_log(log).write.parquet(out)
+    publish_version(staged_log(log), out)
     return cast_failures(log, {"userId": strict_long(F.col("userId")),
                                "registration": whole_long(F.col("registration"))})
 

@@ -22,8 +22,8 @@ from starweave.functions.dates import date_key, is_weekend, overdue_days
 from starweave.functions.keys import surrogate_key
 from starweave.functions.text import fulltext_terms
 from starweave.operators import quality as q
-from starweave.operators.loads import last_write_wins, publish_version
-from starweave.operators.relational import first_by_key, replicated
+from starweave.operators.loads import last_write_wins, next_version, publish_version
+from starweave.operators.relational import first_by_key
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 
@@ -198,11 +198,9 @@ def cascade_key_update(spark: SparkSession, root: str, out: str | None = None) -
                .select(F.col("film_id").alias("old_id"),
                        (F.col("film_id") + F.lit(1_000_000)).alias("new_id")))
     out = out or run_dir(spark, "cascade_key_update")
-    q.cascade_key_update(t.film, "film_id", key_map).write.parquet(f"{out}/film")
-    inventory = q.cascade_key_update(t.inventory, "film_id", key_map)
-    inventory.write.parquet(f"{out}/inventory")
-    return spark.read.parquet(f"{out}/inventory").select("inventory_id", "film_id", "store_id",
-                                                          "last_update")
+    publish_version(q.cascade_key_update(t.film, "film_id", key_map), f"{out}/film")
+    inventory = publish_version(q.cascade_key_update(t.inventory, "film_id", key_map), f"{out}/inventory")
+    return spark.read.parquet(inventory).select("inventory_id", "film_id", "store_id", "last_update")
 
 
 def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -212,11 +210,10 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
     targets = t.film.where(F.col("rating") == "NC-17").select("film_id")
     report = q.restrict_delete(targets, "film_id", t.inventory, "film_id")
     out = out or run_dir(spark, "restrict_delete")
-    report.write.parquet(f"{out}/report")
-    report = spark.read.parquet(f"{out}/report")
+    report = spark.read.parquet(publish_version(report, f"{out}/report"))
     blocked = report.where("blocked").limit(1).count() > 0
     remaining = t.film if blocked else t.film.join(targets, "film_id", "left_anti")
-    remaining.write.parquet(f"{out}/film")
+    publish_version(remaining, f"{out}/film")
     return report
 
 # ------------------------------------------------------------ checks
@@ -279,7 +276,7 @@ def sales_date_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_rows(film: DataFrame, language: DataFrame) -> DataFrame:
-    names = replicated(language.select("language_id", F.rtrim("name").alias("name")), 100_000)
+    names = language.select("language_id", F.rtrim("name").alias("name"))
     lang = names.select(F.col("language_id").alias("_lid"), F.col("name").alias("language"))
     orig = names.select(F.col("language_id").alias("_oid"),
                         F.col("name").alias("original_language"))
@@ -331,17 +328,14 @@ def sales_star(spark: SparkSession, root: str, out: str | None = None,
     stamp = F.lit(load_date).cast("date") if load_date else F.current_date()
     dims = {"date": sales_date_rows(t.payment), "customer": customer_rows(t.patron, stamp),
             "movie": movie_rows(t.film, t.film_language), "store": store_rows(t.inventory, stamp)}
-    for name, df in dims.items():
-        df.write.parquet(f"{out}/dim_{name}")
-    sales_fact_rows(t).write.parquet(f"{out}/fact_sales")
-    fact = spark.read.parquet(f"{out}/fact_sales")
-    stored = {n: spark.read.parquet(f"{out}/dim_{n}") for n in dims}
+    stored = {name: spark.read.parquet(publish_version(df, f"{out}/dim_{name}")) for name, df in dims.items()}
+    fact = spark.read.parquet(publish_version(sales_fact_rows(t), f"{out}/fact_sales"))
     checks = []
     for fk, dim, pk in (("date_key", "date", "date_key"), ("customer_key", "customer", "customer_key"),
                         ("movie_key", "movie", "movie_key"), ("store_key", "store", "store_key")):
         orphans = q.check_foreign_keys(fact, fk, stored[dim], pk).select(F.count(F.lit(1)))
         checks.append(q.Check("fact_sales", f"orphan_{fk}", orphans, "eq", 0))
-    q.quality_gate(spark, checks, raise_on_failure=False, report_path=f"{out}/_quality")
+    q.quality_gate(spark, checks, raise_on_failure=False, report_path=next_version(spark, f"{out}/_quality"))
     return fact.select("sales_key", "payment_id", "date_key", "customer_key", "movie_key",
                        "store_key", "sales_amount")
 

@@ -30,8 +30,8 @@ from starweave.functions.text import capitalize
 
 
 def sorted_list(values: Column, sep: str = ", ") -> Column:
-    """Aggregate: the distinct non-null values, sorted, joined with ``sep``; null if none."""
-    arr = F.array_sort(F.collect_set(values))
+    """Aggregate: the non-null values, sorted, joined with ``sep``; null if none.  Equal values all stay."""
+    arr = F.array_sort(F.collect_list(values))
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
 
 
@@ -57,7 +57,7 @@ def actor_info(actor: DataFrame, film_actor: DataFrame, film: DataFrame, categor
 
 
 def _film_rows(film: DataFrame, category: DataFrame, film_category: DataFrame) -> DataFrame:
-    return (film.join(film_category, "film_id", "left").join(category, "category_id", "left")
+    return (film.join(film_category, "film_id").join(category, "category_id")
             .select(F.col("film_id").alias("fid"), "title", "description",
                     F.col("name").alias("category"), F.col("rental_rate").alias("price"),
                     "length", "rating"))
@@ -67,7 +67,7 @@ def film_list(film: DataFrame, category: DataFrame, film_category: DataFrame, ac
               film_actor: DataFrame, capitalized: bool = False) -> DataFrame:
     """Per film and category: price, length, rating and its actors' names.
 
-    The actor joins are inner, so a film with no actor is left out.  With
+    All joins are inner, so a film with no actor or no category is left out.  With
     ``capitalized`` names are capitalised and first and last names run together.
     """
     rows = _film_rows(film, category, film_category)
@@ -91,7 +91,7 @@ def customer_list(customer: DataFrame, address: DataFrame, city: DataFrame,
         F.col("customer_id").alias("id"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"), "address",
         F.col("postal_code").alias("zip_code"), "phone", "city", "country",
-        F.when(F.col("active") == 1, F.lit("active")).otherwise(F.lit("")).alias("notes"),
+        F.when(F.col("activebool"), F.lit("active")).otherwise(F.lit("")).alias("notes"),
         F.col("store_id").alias("sid"))
 
 

@@ -14,12 +14,12 @@ before the film title, so the later joins see a fraction of the rows.  Where a
 cell holds about one line (day x rating x customer, title x customer x month)
 the lines meet the dimensions directly; a pre-aggregation there would only add
 a shuffle.
-Only the fixed-size nation and region tables are broadcast, after a size
-check; everything else is left to the planner and adaptive execution.
+Which side of a join is broadcast is left to the planner and adaptive execution.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,33 +28,35 @@ from pyspark.sql import functions as F
 from starweave.functions.dates import date_key
 from starweave.operators.olap import (cube_all, grouping_id_of, grouping_sets, read_cube,
                                       store_cube, union_groupings)
-from starweave.operators.relational import is_bounded, join_star, replicated, top_k
+from starweave.operators.relational import join_star, top_k
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
-NATION_ROWS = 10_000
 
 # ---------------------------------------------------------------- building blocks
 
 
 def colocate_orders(spark: SparkSession, root: str, out: str | None = None,
-                    buckets: int | None = None) -> Tables:
+                    buckets: int | None = None, name: str | None = None) -> Tables:
     """Store order lines and orders bucketed alike on the order key, once.
 
     Every sales query joins lines to their order; on the bucketed copies that
     join reads matching buckets side by side with no shuffle.  Returns the
-    tables to pass to the sales jobs in place of the root folder.
+    tables to pass to the sales jobs in place of the root folder.  ``name``
+    begins the names of both tables in the catalog (letters, digits and ``_``);
+    by default it is new each time.
     """
     from starweave.sources.writers import write_bucketed
     t = Tables(spark, root)
     out = out or run_dir(spark, "colocated_orders")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prefix = "orders_" + out.rstrip("/").rsplit("/", 1)[-1][:12]
-    write_bucketed(t.lineitem, f"{prefix}_lineitem", "l_orderkey", n, f"{out}/lineitem")
-    write_bucketed(t.orders, f"{prefix}_orders", "o_orderkey", n, f"{out}/orders")
-    return Tables(spark, root, {"lineitem": f"{prefix}_lineitem", "orders": f"{prefix}_orders"})
+    name = name or f"colocated_{uuid.uuid4().hex}"
+    stored = {table: f"{name}_{table}" for table in ("lineitem", "orders")}
+    write_bucketed(t.lineitem, stored["lineitem"], "l_orderkey", n, f"{out}/lineitem")
+    write_bucketed(t.orders, stored["orders"], "o_orderkey", n, f"{out}/orders")
+    return Tables(spark, root, stored)
 
 
 def amount(col: str = "l_extendedprice") -> Column:
@@ -62,11 +64,7 @@ def amount(col: str = "l_extendedprice") -> Column:
 
 
 def nations(t: Tables) -> DataFrame:
-    """The nations, broadcast once their size is checked (the check runs once per Tables)."""
-    n = t.nation.select("n_nationkey", "n_name", "n_regionkey")
-    if "nation" not in t.bounded:
-        t.bounded["nation"] = is_bounded(n, NATION_ROWS)
-    return F.broadcast(n) if t.bounded["nation"] else n
+    return t.nation.select("n_nationkey", "n_name", "n_regionkey")
 
 
 def _place(name: Column, key: Column, tag: str, modulus: int) -> Column:
@@ -190,20 +188,6 @@ def revenue_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- day x rating x place cube
 
 
-def _day_rating_lines(t: Tables, ratings: Sequence[str] | None = None,
-                      days: Sequence[int] | None = None) -> DataFrame:
-    """(day, rating, customer, amount) per sales line; filters reach the part scan."""
-    lines = dated_lines(t, "l_partkey", order_cols=[F.dayofmonth("o_orderdate").alias("day"),
-                                                     "o_custkey"])
-    if days is not None:
-        lines = lines.where(F.col("day").isin(list(days)))
-    part = t.part.select("p_partkey", F.col("p_type").alias("rating"))
-    if ratings is not None:
-        part = part.where(F.col("rating").isin(list(ratings)))
-    return lines.join(part, lines.l_partkey == part.p_partkey).select(
-        "day", "rating", "o_custkey", F.col("amount").alias("revenue"))
-
-
 def _top_cells(cells: DataFrame, place: str, k: int = 20) -> DataFrame:
     grouped = cells.groupBy("day", "rating", place).agg(F.sum("revenue").alias("revenue"))
     ranked = top_k(grouped, [F.col("revenue").desc_nulls_last(), F.col("day").asc_nulls_first(),
@@ -212,14 +196,24 @@ def _top_cells(cells: DataFrame, place: str, k: int = 20) -> DataFrame:
 
 
 def _by_place(t: Tables, place: str, ratings=None, days=None, places=None) -> DataFrame:
-    # a (day, rating, customer) cell holds about one line, so lines meet the customers
-    # directly instead of through a pre-aggregation that would not shrink them
-    per_customer = _day_rating_lines(t, ratings, days)
+    """(day, rating, place, revenue) per sales line.
+
+    Lines meet their part, and orders their customer, before the two large
+    tables are joined, so whatever the filters drop never takes part in that join.
+    """
+    part = t.part.select("p_partkey", F.col("p_type").alias("rating"))
+    if ratings is not None:
+        part = part.where(F.col("rating").isin(list(ratings)))
+    lines = t.lineitem.select("l_orderkey", "l_partkey", amount().alias("revenue"))
+    lines = lines.join(part, lines.l_partkey == part.p_partkey)
     c = customer_places(t).select("c_custkey", place)
     if places is not None:
         c = c.where(F.col(place).isin(list(places)))
-    return (per_customer.join(c, per_customer.o_custkey == c.c_custkey)
-            .select("day", "rating", place, "revenue"))
+    orders = t.orders.select("o_orderkey", "o_custkey", F.dayofmonth("o_orderdate").alias("day"))
+    if days is not None:
+        orders = orders.where(F.col("day").isin(list(days)))
+    orders = orders.join(c, orders.o_custkey == c.c_custkey)
+    return lines.join(orders, lines.l_orderkey == orders.o_orderkey).select("day", "rating", place, "revenue")
 
 
 def revenue_base_cube(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -314,9 +308,10 @@ def top_films_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 
 def top_cities_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Top ``k`` customer cities by revenue, grouped by city name."""
+    """Top ``k`` customer cities by revenue, grouped by city name (lines without a part drop)."""
     t = Tables(spark, root)
-    lines = dated_lines(t, order_cols=["o_custkey"])
+    lines = dated_lines(t, "l_partkey", order_cols=["o_custkey"]).join(
+        t.part.select(F.col("p_partkey").alias("l_partkey")), "l_partkey", "left_semi")
     per_customer = lines.groupBy("o_custkey").agg(F.sum("amount").alias("revenue"))
     c = customer_places(t).select("c_custkey", "city")
     cities = (per_customer.join(c, per_customer.o_custkey == c.c_custkey)
@@ -466,6 +461,7 @@ GROUP BY 1 ORDER BY revenue DESC NULLS LAST, title ASC NULLS FIRST LIMIT 10"""
 TOP_CITIES_BY_REVENUE_SQL = f"""
 SELECT {_CITY} AS city, SUM({_AMOUNT}) AS revenue
 {_SALES_FROM}{_CUSTOMER_PLACE}
+WHERE l.l_partkey IN (SELECT p_partkey FROM part)
 GROUP BY 1 ORDER BY revenue DESC NULLS LAST, city ASC NULLS FIRST LIMIT 10"""
 
 REVENUE_BY_MONTH_NUMBER_SQL = f"""

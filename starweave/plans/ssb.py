@@ -9,8 +9,8 @@ suppliers and customers are the shared tables placed by nation and region;
 Two layouts are offered.  *Plain*: rows spread evenly, no order.  *Tuned*:
 ``lineorder`` and ``part`` bucketed alike on the part key (their join needs
 no shuffle), ``lineorder`` sorted by order date within buckets (date filters
-skip row groups), and the small dimensions left to a size-checked broadcast
-at query time, Spark's counterpart of copying them to every node.
+skip row groups), and the small dimensions left to the planner, which
+broadcasts them at query time.
 """
 
 from __future__ import annotations
@@ -23,14 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import date_key
-from starweave.operators.relational import replicated
 from starweave.session import run_dir
 from starweave.sources.readers import load_tables
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_bucketed
 
-DIM_ROWS = 1_000_000
-
 
 def _year_range(year: int) -> tuple[Column, Column]:
     start = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
@@ -63,7 +60,7 @@ def lineorder(t: Tables, orders: DataFrame | None = None, lines: DataFrame | Non
 def _placed(t: Tables) -> DataFrame:
     n = t.nation.select("n_nationkey", "n_name", "n_regionkey")
     r = t.region.select("r_regionkey", "r_name")
-    return replicated(n.join(r, n.n_regionkey == r.r_regionkey, "left"), DIM_ROWS)
+    return n.join(r, n.n_regionkey == r.r_regionkey, "left")
 
 
 def ssb_part(t: Tables) -> DataFrame:
@@ -150,7 +147,7 @@ def brand_revenue(lo: DataFrame, part: DataFrame, supplier: DataFrame, category:
                   region: str = "AMERICA") -> DataFrame:
     """Two dimensions: revenue by year and brand for a part category and supplier region."""
     p = part.where(F.col("p_category") == category).select("p_partkey", "p_brand1")
-    s = replicated(supplier.where(F.col("s_region") == region).select("s_suppkey"), DIM_ROWS)
+    s = supplier.where(F.col("s_region") == region).select("s_suppkey")
     per = (lo.join(p, lo.lo_partkey == p.p_partkey)
            .join(s, lo.lo_suppkey == s.s_suppkey, "left_semi"))
     out = per.groupBy((F.col("lo_orderdate") / 10000).cast("int").alias("year"),
@@ -162,10 +159,8 @@ def brand_revenue(lo: DataFrame, part: DataFrame, supplier: DataFrame, category:
 def city_drill(lo: DataFrame, customer: DataFrame, supplier: DataFrame,
                cities: Sequence[str] = ("NATION_15", "NATION_20"), year: int = 1997) -> DataFrame:
     """Drill-down: revenue by customer city, supplier city and year for chosen cities."""
-    c = replicated(customer.where(F.col("c_city").isin(list(cities))).select("c_custkey", "c_city"),
-                   DIM_ROWS)
-    s = replicated(supplier.where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city"),
-                   DIM_ROWS)
+    c = customer.where(F.col("c_city").isin(list(cities))).select("c_custkey", "c_city")
+    s = supplier.where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city")
     rows = lo.where(F.col("lo_orderdate").between(year * 10000 + 101, year * 10000 + 1231))
     per = rows.join(c, rows.lo_custkey == c.c_custkey).join(s, rows.lo_suppkey == s.s_suppkey)
     out = per.groupBy("c_city", "s_city", (F.col("lo_orderdate") / 10000).cast("int").alias("year")
@@ -217,11 +212,20 @@ def ssb_discount_revenue(spark: SparkSession, root: str, year: int = 1997,
     return discount_revenue(lineorder(t, orders, lines), year, discounts, max_quantity)
 
 
+def _having(rows: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+    """The rows whose ``key`` is in the dimension."""
+    return rows.join(dim.select(F.col(dim_key).alias(key)), key, "left_semi")
+
+
 def ssb_brand_revenue(spark: SparkSession, root: str, category: str = "PROMO",
                       region: str = "AMERICA") -> DataFrame:
     """Revenue by year and brand for one part category and one supplier region."""
     t = Tables(spark, root)
-    return brand_revenue(lineorder(t), ssb_part(t), ssb_supplier(t), category, region)
+    part, supplier = ssb_part(t), ssb_supplier(t)
+    # lines are filtered before they meet the orders
+    lines = _having(t.lineitem, "l_partkey", part.where(F.col("p_category") == category), "p_partkey")
+    lines = _having(lines, "l_suppkey", supplier.where(F.col("s_region") == region), "s_suppkey")
+    return brand_revenue(lineorder(t, lines=lines), part, supplier, category, region)
 
 
 def ssb_city_drill(spark: SparkSession, root: str,
@@ -230,7 +234,11 @@ def ssb_city_drill(spark: SparkSession, root: str,
     t = Tables(spark, root)
     start, end = _year_range(year)
     orders = t.orders.where((F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end))
-    return city_drill(lineorder(t, orders), ssb_customer(t), ssb_supplier(t), cities, year)
+    customer, supplier = ssb_customer(t), ssb_supplier(t)
+    # both large tables are filtered before they meet
+    orders = _having(orders, "o_custkey", customer.where(F.col("c_city").isin(list(cities))), "c_custkey")
+    lines = _having(t.lineitem, "l_suppkey", supplier.where(F.col("s_city").isin(list(cities))), "s_suppkey")
+    return city_drill(lineorder(t, orders, lines), customer, supplier, cities, year)
 
 
 def ssb_daily_revenue(spark: SparkSession, root: str, out: str | None = None,

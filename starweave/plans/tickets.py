@@ -1,8 +1,6 @@
-"""Ticket sales loaded from ';'-separated gzip text, split into parts or as one file.
+"""Ticket sales loaded from ';'-separated gzip text in many parts.
 
-A gzip file cannot be split, so one large file is read by a single task; the
-split layout is read in parallel.  After reading the single file its rows are
-spread over the cluster before any further work.
+A gzip file cannot be split, so the text is kept in parts that are read in parallel.
 """
 
 from __future__ import annotations
@@ -20,10 +18,6 @@ def load_summary(tickets: DataFrame, layout: str) -> DataFrame:
         F.lit(layout).alias("layout"), "tickets", "total_price")
 
 
-def compare_split_loads(spark: SparkSession, parts_path: str, single_path: str,
-                        spread: int | None = None) -> DataFrame:
-    """Load both layouts with the declared schema; one summary row per layout."""
-    n = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = read_gzip_delimited(spark, parts_path, TICKET_SCHEMA, sep=";")
-    single = read_gzip_delimited(spark, single_path, TICKET_SCHEMA, sep=";", spread=n)
-    return load_summary(parts, "parts").unionByName(load_summary(single, "single"))
+def load_split_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Load the parts with the declared schema; one row with their count and total price."""
+    return load_summary(read_gzip_delimited(spark, path, TICKET_SCHEMA, sep=";"), "parts")

@@ -18,7 +18,8 @@ from starweave.functions.dates import parse_yy_dd_mm
 from starweave.functions.keys import surrogate_key
 from starweave.functions.text import split_tags
 from starweave.operators import quality as q
-from starweave.operators.relational import first_by_key, replicated, top_k
+from starweave.operators.loads import next_version
+from starweave.operators.relational import first_by_key, top_k
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_partitioned, write_sorted
@@ -27,7 +28,6 @@ FACT_COLS = ("video_id", "trending_date", "category_id", "publish_time", "views"
              "dislikes", "comment_count")
 VIDEO_COLS = ("video_id", "title", "channel_title", "tags", "comments_disabled",
               "ratings_disabled", "video_error_or_removed")
-CATEGORY_ROWS = 1_000_000
 
 
 def parsed(videos: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parsed(videos: DataFrame) -> DataFrame:
 
 def chosen_rows(videos: DataFrame) -> DataFrame:
     """One row per video: latest chart day, then larger views, then larger likes."""
-    rows = parsed(videos)
+    rows = parsed(videos.drop("description", "thumbnail_link"))
     return first_by_key(rows, ["video_id"], ["chart_date", "views", "likes"], descending=True)
 
 
@@ -55,7 +55,7 @@ def category_pairs(docs: DataFrame) -> DataFrame:
     """Distinct (category_id, title) pairs from the documents' items; ids must be integers."""
     items = docs.select(F.explode("items").alias("item"))
     raw_id = F.col("item.id")
-    cid = F.when(raw_id.rlike(r"^[+-]?[0-9]+$"), raw_id.try_cast("int"))
+    cid = F.when(raw_id.rlike(r"^[+-]?[0-9]+\z"), raw_id.try_cast("int"))
     pairs = items.select(cid.alias("category_id"), F.col("item.snippet.title").alias("title"))
     return pairs.where(F.col("category_id").isNotNull()).distinct()
 
@@ -74,8 +74,9 @@ def daily_rows(videos: DataFrame) -> DataFrame:
 def category_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct category id and title pairs, stored ordered by category id."""
     out = out or run_dir(spark, "category_dim")
-    write_sorted(category_pairs(Tables(spark, root).category_docs), out, ["category_id", "title"])
-    return spark.read.parquet(out)
+    path = next_version(spark, out)
+    write_sorted(category_pairs(Tables(spark, root).category_docs), path, ["category_id", "title"])
+    return spark.read.parquet(path)
 
 
 def video_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -96,18 +97,20 @@ def trending_star(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or run_dir(spark, "trending_star")
     chosen = chosen_rows(t.trending_videos)
     fact = surrogate_key(fact_rows(chosen), ["video_id"], "id", start=1)
-    write_sorted(category_pairs(t.category_docs), f"{out}/category", ["category_id", "title"])
-    video_rows(chosen).write.parquet(f"{out}/video")
-    write_partitioned(fact, f"{out}/trending", ["trending_date"], ["video_id"])
-    loaded = {name: spark.read.parquet(f"{out}/{name}") for name in ("trending", "video", "category")}
+    # each run writes new versions, so it can be repeated and never harms readers of the last one
+    paths = {name: next_version(spark, f"{out}/{name}") for name in ("trending", "video", "category", "_quality")}
+    write_sorted(category_pairs(t.category_docs), paths["category"], ["category_id", "title"])
+    video_rows(chosen).write.parquet(paths["video"])
+    write_partitioned(fact, paths["trending"], ["trending_date"], ["video_id"])
+    loaded = {name: spark.read.parquet(paths[name]) for name in ("trending", "video", "category")}
     q.quality_gate(spark, [q.row_count_check(n, df) for n, df in loaded.items()],
-                   report_path=f"{out}/_quality")
+                   report_path=paths["_quality"])
     return loaded["trending"].select("id", *FACT_COLS)
 
 
 def _fact_with_categories(t: Tables) -> DataFrame:
     fact = fact_rows(chosen_rows(t.trending_videos))
-    cats = replicated(category_pairs(t.category_docs), CATEGORY_ROWS)
+    cats = category_pairs(t.category_docs)
     return fact.join(cats, "category_id")
 
 
@@ -115,11 +118,8 @@ def top_trending_videos(spark: SparkSession, root: str, k: int = 10) -> DataFram
     """Top ``k`` videos by views with title, category title and likes."""
     t = Tables(spark, root)
     chosen = chosen_rows(t.trending_videos)
-    fact = fact_rows(chosen)
-    videos = video_rows(chosen).select("video_id", "title")
-    cats = replicated(category_pairs(t.category_docs), CATEGORY_ROWS).withColumnRenamed(
-        "title", "category")
-    joined = fact.join(videos, "video_id").join(cats, "category_id")
+    cats = category_pairs(t.category_docs).withColumnRenamed("title", "category")
+    joined = chosen.select("video_id", "title", "category_id", "likes", "views").join(cats, "category_id")
     grouped = joined.groupBy("video_id", "title", "category", "likes").agg(
         F.max("views").alias("views"))
     return top_k(grouped, [F.col("views").desc_nulls_last(), F.col("video_id").asc(),

@@ -53,11 +53,13 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; if unset, fall back to a folder below
-    the warehouse directory and make it the context's checkpoint directory.
+    Read from ``spark.checkpoint.dir``.  If unset, a local session uses a folder
+    below the warehouse directory; on a cluster that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_starweave_work"
     if not spark.sparkContext.getCheckpointDir():

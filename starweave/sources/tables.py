@@ -46,12 +46,11 @@ class Tables:
         self.spark = spark
         self.root = root
         self.laid_out = dict(laid_out or {})
-        self.bounded: dict[str, bool] = {}
         self.frames: dict[str, DataFrame] = {}
         ensure_utc(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("bounded", "laid_out", "root", "spark", "frames"):
+        if name.startswith("_") or name in ("laid_out", "root", "spark", "frames"):
             raise AttributeError(name)
         return self[name]
 

@@ -31,6 +31,7 @@ from starweave.operators.loads import _fs, current_version, publish_version
 from starweave.operators.relational import first_by_key
 from starweave.plans import plays as play_plans
 from starweave.plans import trending as trending_plans
+from starweave.schemas import LOG_SCHEMA
 from starweave.session import checkpointed, ensure_utc
 
 MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
@@ -58,9 +59,8 @@ def merge_into_partitions(batch: DataFrame, path: str, part_col: str, merge: Mer
         existing = batch.limit(0)
     merged = checkpointed(merge(existing.select(*batch.columns), batch))
     # range on (day, row hash): a day holding most of the batch is written by several tasks
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in merged.columns])
-    (merged.repartitionByRange(n, F.col(part_col), spread).write.mode("overwrite")
+    (merged.repartitionByRange(F.col(part_col), spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
 
@@ -93,8 +93,9 @@ class PlayStarLoader:
     """Keeps the song-play star below ``target`` current as log files arrive.
 
     Tables: ``songplays`` (partitioned by event_date), ``users`` (versioned),
-    ``songs``, ``artists`` and ``time`` (partitioned by event_date), plus a
-    quality report per batch.
+    ``songs`` and ``artists`` (versioned, refreshed with every batch) and
+    ``time`` (partitioned by event_date), plus a quality report per batch.
+    Ids continue from the highest one stored, whatever the size of a batch.
     """
 
     def __init__(self, songs: DataFrame, target: str):
@@ -114,7 +115,7 @@ class PlayStarLoader:
         rows = checkpointed(_play_rows(batch, self.catalog()))
         keys = ["session_id", "item_in_session"]
         numbered = surrogate_key(rows, ["ts", "session_id", "item_in_session"], "songplay_id",
-                                 start=batch_id << 32).drop("ts")
+                                 start=self._next_id(spark)).drop("ts")
         cols = list(PLAY_FACT_COLS) + ["event_date"]
 
         def keep_existing(existing: DataFrame, new: DataFrame) -> DataFrame:
@@ -132,13 +133,24 @@ class PlayStarLoader:
         time_rows = play_plans.time_rows(starts.select("start_time"), "name").join(
             starts, "start_time")
         merge_into_partitions(time_rows, f"{self.target}/time", "event_date", union_distinct)
-        if not _exists(spark, f"{self.target}/songs"):
-            play_plans.songs_first(self.songs).write.parquet(f"{self.target}/songs")
-            play_plans.artists_first(self.songs).write.parquet(
-                f"{self.target}/artists")
+        publish_version(play_plans.songs_first(self.songs), f"{self.target}/songs")
+        publish_version(play_plans.artists_first(self.songs), f"{self.target}/artists")
         days = [r[0] for r in starts.select("event_date").distinct().collect()]
         self._check(spark, batch_id, days)
 
+    def _next_id(self, spark: SparkSession) -> int:
+        """One more than the highest id stored so far."""
+        if not _exists(spark, f"{self.target}/songplays"):
+            return 1
+        return (spark.read.parquet(f"{self.target}/songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
+
+    def fact(self, spark: SparkSession) -> DataFrame:
+        """The stored song plays; an empty table while no play has arrived."""
+        if _exists(spark, f"{self.target}/songplays"):
+            return spark.read.parquet(f"{self.target}/songplays")
+        none = spark.createDataFrame([], LOG_SCHEMA)
+        return _play_rows(none, self.catalog()).withColumn("songplay_id", F.lit(0).cast("bigint"))
+
     def _refresh_users(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         fresh = play_plans.user_summaries(batch)
@@ -149,13 +161,11 @@ class PlayStarLoader:
 
     def _check(self, spark: SparkSession, batch_id: int, days: list) -> None:
         """Checks over what this batch touched: its day partitions and the users table."""
-        fact = spark.read.parquet(f"{self.target}/songplays")
-        if days:
-            fact = fact.where(F.col("event_date").isin(days))
         users = spark.read.parquet(current_version(spark, f"{self.target}/users"))
-        checks = [q.row_count_check("songplays", fact),
-                  q.null_key_check("songplays", fact, "songplay_id"),
-                  q.null_key_check("users", users, "user_id")]
+        checks = [q.null_key_check("users", users, "user_id")]
+        if days:
+            fact = self.fact(spark).where(F.col("event_date").isin(days))
+            checks += [q.row_count_check("songplays", fact), q.null_key_check("songplays", fact, "songplay_id")]
         # a replayed batch rewrites its own report
         q.quality_gate(spark, checks, report_path=f"{self.target}/_quality/batch={batch_id}",
                        report_mode="overwrite")
@@ -171,7 +181,7 @@ def play_star_stream(spark: SparkSession, landing: str, schema: StructType, song
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     loader = PlayStarLoader(songs, target)
     run_available(reader.load(landing), loader.handle, checkpoint)
-    return spark.read.parquet(f"{target}/songplays").select(*PLAY_FACT_COLS)
+    return loader.fact(spark).select(*PLAY_FACT_COLS)
 
 
 def current_users(spark: SparkSession, target: str) -> DataFrame:

@@ -75,6 +75,10 @@ def test_quality_gate_rejects_unknown_op_and_raises_after_report(spark):
 def test_keyed_layout_sorts_within_files(spark, small, scratch):
     df = history.history_by_user(spark, small, out=scratch + "/hbu")
     assert df.count() == df.select("user_id", "session_id", "item_in_session").distinct().count()
+    for file in {row[0] for row in df.select("_metadata.file_path").distinct().collect()}:
+        keys = [tuple(row) for row in spark.read.parquet(file).select("user_id", "session_id", "item_in_session")
+                .collect()]
+        assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("name", ["late_arrivals", "session_summary", "play_profile_report"])

@@ -47,10 +47,11 @@ def test_customer_and_store_dimensions(spark):
                                     "city_id long, postal_code string, phone string")
     city = spark.createDataFrame([(7, "Town", 1)], "city_id long, city string, country_id long")
     country = spark.createDataFrame([(1, "Land")], "country_id long, country string")
-    customer = spark.createDataFrame([(5, 1, "AL", "BE", "a@b", 1, 1, dt.date(2020, 1, 1)),
-                                      (6, 2, "CE", "DE", None, 2, 0, dt.date(2020, 1, 2))],
+    customer = spark.createDataFrame([(5, 1, "AL", "BE", "a@b", 1, True, None, dt.date(2020, 1, 1)),
+                                      (6, 2, "CE", "DE", None, 2, False, 1, dt.date(2020, 1, 2))],
                                      "customer_id long, store_id long, first_name string, last_name string, "
-                                     "email string, address_id long, active int, create_date date")
+                                     "email string, address_id long, activebool boolean, active int, "
+                                     "create_date date")
     lst = {r[0]: r for r in rows_of(v.customer_list(customer, address, city, country))}
     assert lst[5][1] == "AL BE" and lst[5][7] == "active" and lst[6][7] == ""
     assert lst[6][5] is None  # city 8 is unknown: the address keeps null places

@@ -64,18 +64,16 @@ def test_braces_csv_round_trip(spark, scratch):
     assert sorted(rows_of(back)) == sorted(rows_of(df))
 
 
-def test_gzip_parts_equal_single(spark, scratch):
-    from starweave.plans.tickets import compare_split_loads
+def test_gzip_parts_give_every_ticket(spark, scratch):
+    from decimal import Decimal
+
+    from starweave.plans.tickets import load_split_tickets
     from starweave.schemas import TICKET_SCHEMA
     from starweave.sources.writers import write_gzip_delimited
-    from decimal import Decimal
     rows = [(float(i), 1.0, 2.0, Decimal(1), "A", "r", str(i), 3.0, Decimal("10.25"))
             for i in range(50)]
-    df = spark.createDataFrame(rows, TICKET_SCHEMA)
-    write_gzip_delimited(df, scratch + "/p", sep=";", files=5)
-    write_gzip_delimited(df, scratch + "/s", sep=";", files=1)
-    got = {r[0]: r[1:] for r in rows_of(compare_split_loads(spark, scratch + "/p", scratch + "/s"))}
-    assert got["parts"] == got["single"] == (50, Decimal("512.5"))
+    write_gzip_delimited(spark.createDataFrame(rows, TICKET_SCHEMA), scratch + "/p", sep=";", files=5)
+    assert rows_of(load_split_tickets(spark, scratch + "/p")) == [("parts", 50, Decimal("512.50"))]
 
 
 def test_star_load_on_odd_tables(spark, odd):
