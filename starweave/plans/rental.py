@@ -22,10 +22,11 @@ from starweave.functions.dates import date_key, is_weekend, overdue_days
 from starweave.functions.keys import surrogate_key
 from starweave.functions.text import fulltext_terms
 from starweave.operators import quality as q
-from starweave.operators.loads import last_write_wins, next_version, publish_version
+from starweave.operators.loads import (apply_defaults, current_version, last_write_wins, next_version,
+                                       publish_version, touch_updated)
 from starweave.operators.relational import first_by_key
 from starweave.session import run_dir
-from starweave.sources.tables import Tables
+from starweave.sources.tables import Tables, register_views
 
 MONEY = "decimal(18,2)"
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
@@ -181,7 +182,6 @@ def merge_latest(stored: DataFrame, batch: DataFrame, keys: list[str], order_by:
 
 def patron_merge(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Merge re-exported customers into one current row each, published as a new version."""
-    from starweave.operators.loads import current_version
     t = Tables(spark, root)
     table_root = table_root or run_dir(spark, "patron")
     batch = t.patron
@@ -191,6 +191,52 @@ def patron_merge(spark: SparkSession, root: str, table_root: str | None = None)
     return spark.read.parquet(path).select(*batch.columns)
 
 
+#: What a film gets for columns that a feed leaves out.
+FILM_DEFAULTS = {"language_id": 1, "rental_duration": 3, "rental_rate": 4.99, "replacement_cost": 19.99, "rating": "G"}
+
+
+def film_feed_merge(spark: SparkSession, root: str, out: str | None = None,
+                    as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Apply a feed of film titles and descriptions (the parts) to the catalogue.
+
+    Known films take both from the feed, new ones get the declared defaults, and
+    every film in the feed is stamped ``as_of``.  Entries without a title are
+    rejected and stored apart.  The merged catalogue is the next version below ``out``.
+    """
+    t = Tables(spark, root)
+    out = out or run_dir(spark, "film_feed")
+    previous = current_version(spark, f"{out}/film")
+    film = spark.read.parquet(previous) if previous else first_by_key(t.film, ["film_id"], ["last_update"], True)
+    feed = t.part.select(F.col("p_partkey").alias("film_id"), F.col("p_name").alias("title"),
+                         F.col("p_type").alias("description"))
+    publish_version(feed.where(F.col("title").isNull()), f"{out}/rejected")
+    feed = first_by_key(feed.where(F.col("title").isNotNull()), ["film_id"], ["title"])
+    known = film.drop("title", "description").join(feed, "film_id").select(*film.columns)
+    new = apply_defaults(feed.join(film, "film_id", "left_anti"), film.schema, {
+        name: F.lit(value) for name, value in FILM_DEFAULTS.items()})
+    merged = touch_updated(film, known.unionByName(new), ["film_id"], F.lit(as_of).cast("timestamp_ntz"))
+    return spark.read.parquet(publish_version(merged, f"{out}/film")).select(*film.columns)
+
+
+def rental_late_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and day, rentals returned after their allowed duration, and their whole late days.
+
+    The report is also published as the view ``rental_late_returns``.
+    """
+    t = Tables(spark, root)
+    rentals = first_by_key(t.rental.select("rental_id", "rental_date", "return_date", "inventory_id"),
+                           ["rental_id"], ["rental_date"])
+    items = t.inventory.select("inventory_id", "film_id", "store_id").dropDuplicates(["inventory_id"])
+    films = t.film.select("film_id", "rental_duration").dropDuplicates(["film_id"])
+    day = 86_400_000_000
+    over = F.expr(f"timestampdiff(MICROSECOND, rental_date, return_date) - rental_duration * {day}L")
+    late = (rentals.join(items, "inventory_id").join(films, "film_id").withColumn("over", over).where("over > 0"))
+    report = late.groupBy("store_id", F.to_date("return_date").alias("return_day")).agg(
+        F.count("*").alias("late_rentals"), F.sum(F.expr(f"over div {day}L")).alias("late_days"))
+    register_views({"rental_late_returns": report})
+    return report
+
+
 def cascade_key_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Renumber films rated exactly 'G' (id + 1,000,000) in film and, by cascade, inventory."""
     t = Tables(spark, root)
@@ -479,3 +525,13 @@ e AS (SELECT film_id, lower(ws[i]) AS term, CAST(i AS INTEGER) AS pos
 SELECT film_id, term, list(pos ORDER BY pos) AS positions FROM e
 WHERE term NOT IN ('a', 'an', 'and', 'in', 'of', 'the', 'who')
 GROUP BY film_id, term"""
+
+RENTAL_LATE_RETURNS_SQL = """
+WITH late AS (
+  SELECT i.store_id, CAST(r.return_date AS DATE) AS return_day,
+         epoch_us(r.return_date) - epoch_us(r.rental_date) - f.rental_duration * 86400000000 AS over
+  FROM (SELECT DISTINCT ON (rental_id) * FROM rental) r
+  JOIN (SELECT DISTINCT inventory_id, film_id, store_id FROM inventory) i USING (inventory_id)
+  JOIN (SELECT DISTINCT film_id, rental_duration FROM film) f USING (film_id))
+SELECT store_id, return_day, count(*) AS late_rentals, CAST(sum(over // 86400000000) AS BIGINT) AS late_days
+FROM late WHERE over > 0 GROUP BY ALL"""

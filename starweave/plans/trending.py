@@ -136,6 +136,14 @@ def top_trending_categories(spark: SparkSession, root: str, k: int = 10) -> Data
                            F.col("title").asc()], k)
 
 
+def trending_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel title, its videos, the days on which one of them trended, and their peak views."""
+    rows = parsed(Tables(spark, root).trending_videos.select("channel_title", "video_id", "trending_date", "views"))
+    return rows.groupBy("channel_title").agg(
+        F.count_distinct("video_id").alias("videos"), F.count_distinct("chart_date").alias("chart_days"),
+        F.max("views").alias("peak_views"))
+
+
 def trending_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Video ids on more than one exported row, most frequent first."""
     return q.duplicate_keys(Tables(spark, root).trending_videos.select("video_id"), ["video_id"])
@@ -204,3 +212,10 @@ ORDER BY n DESC, video_id"""
 CATEGORY_ID_CLASHES_SQL = f"""
 SELECT category_id, list_sort(list(title)) AS titles, count(*) AS n
 FROM {_PAIRS} GROUP BY category_id HAVING count(*) > 1 ORDER BY category_id"""
+
+TRENDING_CHANNEL_REPORT_SQL = """
+SELECT channel_title, count(DISTINCT video_id) AS videos,
+       count(DISTINCT TRY_STRPTIME(CASE WHEN regexp_full_match(trending_date, '[0-9]{2}[.][0-9]{2}[.][0-9]{2}')
+                                        THEN '20' || trending_date END, '%Y.%d.%m')) AS chart_days,
+       max(views) AS peak_views
+FROM trending_videos GROUP BY channel_title"""
