@@ -53,6 +53,8 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar social sponsor sponsored subscribe".split())
+#: First parts of names that say what a page has or lacks, not what the element is, as in "has-sidebar".
+ABOUT_PAGE = frozenset("has no with without".split())
 LONGEST_REPEAT = 6
 
 
@@ -66,6 +68,12 @@ class Item(NamedTuple):
     body: tuple = ()
 
 
+def names_aside(word: str) -> bool:
+    """Whether a class, id or role is that of a menu, advert, comment section or the like."""
+    parts = re.split(r"[-_]", word)
+    return parts[0] not in ABOUT_PAGE and not ASIDE_NAMES.isdisjoint(parts)
+
+
 def blocks_of(page: str) -> list[tuple[str, str]]:
     """(path, text) of the page's blocks in order; the path starts with "!" for blocks that are never content."""
     open_elements: list[tuple[str, str, bool]] = []
@@ -107,7 +115,7 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
             inside = any(opened in ARTICLE for opened, *_ in open_elements)
             has_article |= name in ARTICLE
             aside = name in ASIDE and not (name == "header" and inside) or name not in ("html", "body", "main") and any(
-                part in ASIDE_NAMES for word in names for part in re.split(r"[-_]", word))
+                map(names_aside, names))
             hidden = aside or bool(open_elements) and open_elements[-1][2]
             open_elements.append((name, ".".join([name, *names[:1]]), hidden))
     end_block()

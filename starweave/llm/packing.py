@@ -58,6 +58,23 @@ def encoder(path: str):
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def patient_encoder(path: str):
+    """The same tokenizer without a limit on runs of white space, but several times slower."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a whole text."""
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # a run of about a million blanks exceeds the pattern's stack
+        return np.array(patient_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def places_for(length: int, capacity: int = CAPACITY) -> int:
     """The class of a piece: how many like it share a sequence."""
     if length < SMALL:
@@ -94,12 +111,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
                         ("class", pa.int32()), ("number", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode_to_numpy, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         numbers: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch[0].to_pylist(), texts_of(batch[1]), strict=True):
-                ids = np.append(encode(text.decode(errors="replace"), allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(text.decode(errors="replace"), tokenizer), END).astype("<u4")
                 start = 0
                 for length, k in cut(ids.size, capacity):
                     rows.append((doc_id, start, length, ids.size, ids[start:start + length].tobytes(), part, k,

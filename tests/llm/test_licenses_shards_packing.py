@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from starweave.llm import license_scan as ls
 from starweave.llm import packing as pk
@@ -74,6 +75,13 @@ def test_encoder_equals_the_tokenizer_file():
         assert fast.encode_to_numpy(text, allowed_special="all").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("run", [" ", "\n"])
+def test_very_long_blank_runs_have_ids(run):
+    text = "a" + run * 1_200_000 + "b"
+    ids = pk.token_ids(text, pk.tokenizer_path())
+    assert pk.encoder(pk.tokenizer_path()).decode(ids.tolist()) == text
+
+
 def test_pieces_fill_their_places():
     for length in range(1, 5000):
         pieces = list(pk.cut(length))

@@ -47,6 +47,12 @@ def test_main_text_of_articles_and_plain_pages(spark):
     assert hw.extract_text(pages_of(spark, rows).limit(0)).count() == 0
 
 
+def test_names_that_describe_the_page_hide_nothing():
+    page = "<article class='post no-comments'><div class=has-sidebar>Story</div><div class=post-comments>reader</div></article>"
+    slots = frozenset(path for path, _ in hw.blocks_of(page) if "!" not in path)
+    assert hw.main_text(page, slots, frozenset()) == "Story"
+
+
 def test_archives_give_every_page_back(spark, scratch):
     long = "<p>é</p>" * 300
     rows = [(1, "http://a.example/\r\nx", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"),
