@@ -40,12 +40,20 @@ def use_namespace(spark: SparkSession, name: str, reset: bool = False) -> None:
     spark.catalog.setCurrentDatabase(name)
 
 
-def reset_tables(spark: SparkSession, specs: dict[str, StructType], location: str) -> None:
-    """Drop the named tables if present and recreate them empty as Parquet tables."""
+def reset_tables(spark: SparkSession, specs: dict[str, StructType], location: str, database: str) -> None:
+    """Recreate the named tables of ``database`` empty, as Parquet tables below ``location``.
+
+    Only the table entry of an earlier load is dropped; its files stay.  A table
+    that owns its files would lose them, so it raises an error instead.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, schema in specs.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE `{name}` ({cols}) USING parquet LOCATION '{location}/{name}'")
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} owns its files; drop it first or choose another database")
+            spark.sql(f"DROP TABLE {table}")
+        spark.catalog.createTable(table, path=f"{location}/{name}", source="parquet", schema=schema)
 
 
 def restage(df: DataFrame, path: str) -> DataFrame:

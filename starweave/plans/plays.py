@@ -32,6 +32,7 @@ from starweave.operators.loads import next_version, publish_version
 from starweave.operators.relational import first_by_key, lookup_first
 from starweave.schemas import LOG_CONTRACT, LOG_SCHEMA, SONG_SCHEMA
 from starweave.session import run_dir
+from starweave.sources.readers import read_tree
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_partitioned
 
@@ -595,6 +596,16 @@ def staged_log(log: DataFrame) -> DataFrame:
     return log.withColumns({"userId": strict_long(F.col("userId")),
                             "registration": whole_long(F.col("registration"))})
 
+
+def load_log_files(spark: SparkSession, folder: str, staging: str) -> DataFrame:
+    """Load the log's JSON-lines files, at any depth below ``folder``, into the staging table at ``staging``.
+
+    Each load starts a new, empty version of the table, so loading the same files
+    again leaves the same rows.
+    """
+    lines = read_tree(spark, folder, "*.json", LOG_SCHEMA).drop("source_file")
+    return spark.read.parquet(publish_version(staged_log(lines), staging))
+
 # ------------------------------------------------------- listening analytics
 
 

@@ -237,6 +237,30 @@ def rental_late_returns(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def overdue_notices(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """One notice per customer with rentals out past their allowed duration at ``as_of``.
+
+    Holds the contact details, the film titles and the most whole days overdue.
+    It is also published as the view ``overdue_notices``.
+    """
+    t = Tables(spark, root)
+    now, day = F.lit(as_of).cast("timestamp_ntz"), 86_400_000_000
+    out = rentals(t).where((F.col("rental_date") <= now) & (F.col("return_date").isNull() | (F.col("return_date") > now)))
+    over = F.timestamp_diff("MICROSECOND", F.col("rental_date"), now) - F.col("rental_duration") * F.lit(day)
+    late = (out.select("customer_id", "inventory_id", "rental_date")
+            .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+            .join(t.film.select("film_id", "title", "rental_duration"), "film_id")
+            .withColumn("over", over).where("over > 0"))
+    who = latest_patrons(t.patron.select("customer_id", "last_update", "first_name", "last_name", "email"))
+    grouped = late.groupBy("customer_id").agg(
+        F.count("*").alias("rentals"), F.array_join(F.array_sort(F.collect_list("title")), ", ").alias("titles"),
+        F.max(F.expr(f"over div {day}L")).alias("days_overdue"))
+    report = grouped.join(who, "customer_id").select("customer_id", "first_name", "last_name", "email", "rentals",
+                                                     "titles", "days_overdue")
+    register_views({"overdue_notices": report})
+    return report
+
+
 def cascade_key_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Renumber films rated exactly 'G' (id + 1,000,000) in film and, by cascade, inventory."""
     t = Tables(spark, root)
@@ -535,3 +559,16 @@ WITH late AS (
   JOIN (SELECT DISTINCT film_id, rental_duration FROM film) f USING (film_id))
 SELECT store_id, return_day, count(*) AS late_rentals, CAST(sum(over // 86400000000) AS BIGINT) AS late_days
 FROM late WHERE over > 0 GROUP BY ALL"""
+
+OVERDUE_NOTICES_SQL = """
+WITH late AS (
+  SELECT r.customer_id, f.title,
+         epoch_us(TIMESTAMP '2023-01-01') - epoch_us(r.rental_date) - f.rental_duration * 86400000000 AS over
+  FROM (SELECT DISTINCT ON (rental_id) * FROM rental) r
+  JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)
+  WHERE r.rental_date <= TIMESTAMP '2023-01-01'
+    AND (r.return_date IS NULL OR r.return_date > TIMESTAMP '2023-01-01')),
+p AS (SELECT DISTINCT ON (customer_id) * FROM patron ORDER BY customer_id, last_update DESC)
+SELECT customer_id, first_name, last_name, email, count(*) AS rentals,
+       string_agg(title, ', ' ORDER BY title) AS titles, max(over // 86400000000) AS days_overdue
+FROM late JOIN p USING (customer_id) WHERE over > 0 GROUP BY ALL"""

@@ -144,6 +144,19 @@ def trending_channel_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("views").alias("peak_views"))
 
 
+def trending_tag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag, the videos that carry it and the sums of their highest views, likes and dislikes.
+
+    A video carries a tag once, and counts in full under each of its tags.
+    """
+    rows = Tables(spark, root).trending_videos.select("video_id", "tags", "views", "likes", "dislikes")
+    peaks = rows.groupBy("video_id").agg(*(F.max(c).alias(c) for c in ("views", "likes", "dislikes")))
+    carried = (rows.select("video_id", "tags").distinct().select("video_id", F.explode(split_tags(F.col("tags"))).alias("tag"))
+               .where("tag <> ''").distinct())
+    return carried.join(peaks, "video_id").groupBy("tag").agg(
+        F.count("*").alias("videos"), *(F.sum(c).alias(c) for c in ("views", "likes", "dislikes")))
+
+
 def trending_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Video ids on more than one exported row, most frequent first."""
     return q.duplicate_keys(Tables(spark, root).trending_videos.select("video_id"), ["video_id"])
@@ -219,3 +232,12 @@ SELECT channel_title, count(DISTINCT video_id) AS videos,
                                         THEN '20' || trending_date END, '%Y.%d.%m')) AS chart_days,
        max(views) AS peak_views
 FROM trending_videos GROUP BY channel_title"""
+
+TRENDING_TAG_REPORT_SQL = """
+WITH v AS (SELECT video_id, max(views) AS views, max(likes) AS likes, max(dislikes) AS dislikes
+           FROM trending_videos GROUP BY video_id),
+t AS (SELECT DISTINCT video_id, unnest(string_split(replace(tags, '"', ''), '|')) AS tag
+      FROM trending_videos WHERE tags <> '[none]')
+SELECT tag, count(*) AS videos, CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes,
+       CAST(sum(dislikes) AS BIGINT) AS dislikes
+FROM t JOIN v USING (video_id) WHERE tag <> '' GROUP BY tag"""
