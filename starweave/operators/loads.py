@@ -27,9 +27,16 @@ def load_fact(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def load_dimension(df: DataFrame, path: str, truncate: bool = True) -> None:
-    """Empty the dimension first when ``truncate`` is true, then insert."""
-    df.write.mode("overwrite" if truncate else "append").parquet(path)
+def load_dimension(df: DataFrame, table_root: str, truncate: bool = True) -> str:
+    """Insert into a dimension, emptied first when ``truncate`` is true; returns its current folder.
+
+    Emptying starts a new version, so what was loaded before stays readable.
+    """
+    previous = None if truncate else current_version(df.sparkSession, table_root)
+    if previous is None:
+        return publish_version(df, table_root)
+    df.write.mode("append").parquet(previous)
+    return previous
 
 
 def use_namespace(spark: SparkSession, name: str, reset: bool = False) -> None:
@@ -56,14 +63,12 @@ def reset_tables(spark: SparkSession, specs: dict[str, StructType], location: st
         spark.catalog.createTable(table, path=f"{location}/{name}", source="parquet", schema=schema)
 
 
-def restage(df: DataFrame, path: str) -> DataFrame:
-    """Clear a staging table and reload it from freshly read files; returns the staged table.
+def restage(df: DataFrame, table_root: str) -> DataFrame:
+    """Reload a staging table from freshly read files into a new, empty version; returns the staged rows.
 
-    The new content is written to ``path`` (replacing what was there) and read
-    back, so later steps read the staged copy, not the raw files again.
+    Later steps read the staged copy, not the raw files again.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(publish_version(df, table_root))
 
 
 def apply_defaults(df: DataFrame, schema: StructType, defaults: dict[str, Column]) -> DataFrame:

@@ -43,7 +43,7 @@ def null_key_check(table: str, df: DataFrame, key: str) -> Check:
 
 
 def quality_gate(spark: SparkSession, checks: Sequence[Check], raise_on_failure: bool = True,
-                 report_path: str | None = None, report_mode: str = "errorifexists") -> DataFrame:
+                 report_path: str | None = None) -> DataFrame:
     """Run every check, report all results, then fail if any failed.
 
     Unknown comparisons are rejected before anything runs.  All scalar values
@@ -66,7 +66,7 @@ def quality_gate(spark: SparkSession, checks: Sequence[Check], raise_on_failure:
         rows, "table_name string, check_name string, value bigint, op string, expected bigint, "
               "passed boolean")
     if report_path:
-        report.write.mode(report_mode).parquet(report_path)
+        report.write.parquet(report_path)
     failed = [r for r in rows if not r[5]]
     if failed and raise_on_failure:
         raise QualityError(failed)

@@ -28,7 +28,7 @@ from starweave.functions.dates import date_parts, epoch_ms_to_second, epoch_ms_t
 from starweave.functions.keys import hash_key, surrogate_key
 from starweave.functions.text import nonempty, strict_long
 from starweave.operators import quality as q
-from starweave.operators.loads import next_version, publish_version
+from starweave.operators.loads import load_dimension, load_fact, next_version, publish_version, restage
 from starweave.operators.relational import first_by_key, lookup_first
 from starweave.schemas import LOG_CONTRACT, LOG_SCHEMA, SONG_SCHEMA
 from starweave.session import run_dir
@@ -414,40 +414,23 @@ def play_star_warehouse(spark: SparkSession, root: str, out: str | None = None)
     """Stage songs and events, load distinct matched plays and four dimensions."""
     log, songs = _inputs(spark, root)
     out = out or run_dir(spark, "play_star_warehouse")
-    staged = {"staging_events": log, "staging_songs": songs}
-    staged_paths = write_star_staging(staged, out)
-    log, songs = (spark.read.parquet(staged_paths["staging_events"]),
-                  spark.read.parquet(staged_paths["staging_songs"]))
+    log, songs = restage(log, f"{out}/staging_events"), restage(songs, f"{out}/staging_songs")
     paths = write_star(build_play_star(log, songs, "warehouse"), out)
     return spark.read.parquet(paths["songplays"]).select(*FACT_COLS)
 
 
-def write_star_staging(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Replace the staging tables with freshly typed copies."""
-    from starweave.operators.loads import restage
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{out}/{name}"
-        restage(df, paths[name])
-    return paths
-
-
 def play_star_scheduled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One scheduled run: restage, append the fact, reload dimensions, run the gate."""
-    from starweave.operators.loads import load_dimension, load_fact
     log, songs = _inputs(spark, root)
     out = out or run_dir(spark, "play_star_scheduled")
-    staged = write_star_staging({"staging_events": log, "staging_songs": songs}, out)
-    log, songs = (spark.read.parquet(staged["staging_events"]),
-                  spark.read.parquet(staged["staging_songs"]))
+    log, songs = restage(log, f"{out}/staging_events"), restage(songs, f"{out}/staging_songs")
     star = build_play_star(log, songs, "scheduled")
     load_fact(star["songplays"], f"{out}/songplays")
-    for table in ("users", "songs", "artists"):
-        load_dimension(star[table], f"{out}/{table}", truncate=True)
     fact = spark.read.parquet(f"{out}/songplays")
-    load_dimension(time_rows(fact.select("start_time"), "sunday0"), f"{out}/time", truncate=True)
-    stored = {t: spark.read.parquet(f"{out}/{t}") for t in ("songplays", "users", "songs",
-                                                            "artists", "time")}
+    dimensions = {table: star[table] for table in ("users", "songs", "artists")}
+    dimensions["time"] = time_rows(fact.select("start_time"), "sunday0")
+    stored = {"songplays": fact} | {table: spark.read.parquet(load_dimension(rows, f"{out}/{table}"))
+                                    for table, rows in dimensions.items()}
     keys = {"songplays": "playid", "users": "user_id", "songs": "song_id",
             "artists": "artist_id", "time": "start_time"}
     checks = []
@@ -604,7 +587,7 @@ def load_log_files(spark: SparkSession, folder: str, staging: str) -> DataFrame:
     again leaves the same rows.
     """
     lines = read_tree(spark, folder, "*.json", LOG_SCHEMA).drop("source_file")
-    return spark.read.parquet(publish_version(staged_log(lines), staging))
+    return restage(staged_log(lines), staging)
 
 # ------------------------------------------------------- listening analytics
 

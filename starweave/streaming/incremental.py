@@ -6,13 +6,11 @@ processes whatever has arrived and stops.  The stream checkpoint records
 which files were handled, so a restart neither skips nor repeats a file.
 
 ``foreachBatch`` is at-least-once: a batch may be replayed after a failure.
-Every batch is therefore a *merge*, not an append.  Facts are stored
-partitioned by day; a batch reads only the day partitions it touches,
-merges its rows into them (the existing row wins for a key already present,
-or the better row by a declared order), materialises the result in the
-checkpoint folder and overwrites just those partitions.  Replaying a batch
-reproduces the same partitions, and the end state does not depend on how
-files were grouped into batches.
+Facts are stored partitioned by day and only ever grow: a batch appends the
+plays that the days it touches don't hold yet, so replaying it adds nothing.
+Where a better row may arrive later, all versions are kept and the reader takes
+the best of each key.  The end state does not depend on how files were grouped
+into batches, and no stored file is replaced or removed.
 """
 
 from __future__ import annotations
@@ -21,47 +19,41 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from starweave.functions.dates import epoch_ms_to_timestamp, parse_yy_dd_mm
 from starweave.functions.keys import surrogate_key
 from starweave.functions.text import strict_long
 from starweave.operators import quality as q
-from starweave.operators.loads import _fs, current_version, publish_version
+from starweave.operators.loads import _fs, current_version, next_version, publish_version
 from starweave.operators.relational import first_by_key
 from starweave.plans import plays as play_plans
 from starweave.plans import trending as trending_plans
-from starweave.schemas import LOG_SCHEMA
+from starweave.schemas import LOG_SCHEMA, VIDEO_SCHEMA
 from starweave.session import checkpointed, ensure_utc
 
-MergeFn = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
 
-def merge_into_partitions(batch: DataFrame, path: str, part_col: str, merge: MergeFn) -> None:
-    """Merge ``batch`` into the day partitions of ``path`` that it touches.
-
-    ``merge(existing, batch)`` returns the new content of those partitions.
-    The result is checkpointed before the overwrite, so no partition is read
-    while it is being replaced.
-    """
+def new_rows(batch: DataFrame, path: str, day: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose keys are not stored yet; only the days it touches are read."""
     spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(part_col).isin(touched))
-    else:
-        existing = batch.limit(0)
-    merged = checkpointed(merge(existing.select(*batch.columns), batch))
-    # range on (day, row hash): a day holding most of the batch is written by several tasks
-    spread = F.xxhash64(*[F.col(c) for c in merged.columns])
-    (merged.repartitionByRange(F.col(part_col), spread).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+    if not _exists(spark, path):
+        return batch
+    touched = [row[0] for row in batch.select(day).distinct().collect()]
+    # a declared schema, as a stopped first write leaves a folder without files
+    schema = StructType([field for field in batch.schema if field.name in (day, *keys)])
+    stored = spark.read.schema(schema).parquet(path).where(F.col(day).isin(touched))
+    return batch.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
+
+
+def append_days(rows: DataFrame, path: str, day: str) -> None:
+    """Append rows to their day partitions; a day with most of them is written by several tasks."""
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
+    rows.repartitionByRange(F.col(day), spread).write.mode("append").partitionBy(day).parquet(path)
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -113,26 +105,16 @@ class PlayStarLoader:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = checkpointed(_play_rows(batch, self.catalog()))
-        keys = ["session_id", "item_in_session"]
-        numbered = surrogate_key(rows, ["ts", "session_id", "item_in_session"], "songplay_id",
-                                 start=self._next_id(spark)).drop("ts")
-        cols = list(PLAY_FACT_COLS) + ["event_date"]
-
-        def keep_existing(existing: DataFrame, new: DataFrame) -> DataFrame:
-            fresh = new.select(*cols).join(existing.select(*keys), keys, "left_anti")
-            return existing.select(*cols).unionByName(fresh)
-
-        merge_into_partitions(numbered.select(*cols), f"{self.target}/songplays", "event_date",
-                              keep_existing)
+        facts = f"{self.target}/songplays"
+        fresh = new_rows(rows, facts, "event_date", ["session_id", "item_in_session"])
+        numbered = surrogate_key(fresh, ["ts", "session_id", "item_in_session"], "songplay_id",
+                                 start=self._next_id(spark))
+        append_days(numbered.select(*PLAY_FACT_COLS, "event_date"), facts, "event_date")
         self._refresh_users(batch)
         starts = rows.select("start_time", "event_date").distinct()
-
-        def union_distinct(existing: DataFrame, new: DataFrame) -> DataFrame:
-            return existing.unionByName(new).distinct()
-
-        time_rows = play_plans.time_rows(starts.select("start_time"), "name").join(
-            starts, "start_time")
-        merge_into_partitions(time_rows, f"{self.target}/time", "event_date", union_distinct)
+        times = new_rows(starts, f"{self.target}/time", "event_date", ["start_time"])
+        append_days(play_plans.time_rows(times.select("start_time"), "name").join(times, "start_time"),
+                    f"{self.target}/time", "event_date")
         publish_version(play_plans.songs_first(self.songs), f"{self.target}/songs")
         publish_version(play_plans.artists_first(self.songs), f"{self.target}/artists")
         days = [r[0] for r in starts.select("event_date").distinct().collect()]
@@ -140,16 +122,14 @@ class PlayStarLoader:
 
     def _next_id(self, spark: SparkSession) -> int:
         """One more than the highest id stored so far."""
-        if not _exists(spark, f"{self.target}/songplays"):
-            return 1
-        return (spark.read.parquet(f"{self.target}/songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
+        return (self.fact(spark).agg(F.max("songplay_id")).first()[0] or 0) + 1
 
     def fact(self, spark: SparkSession) -> DataFrame:
         """The stored song plays; an empty table while no play has arrived."""
-        if _exists(spark, f"{self.target}/songplays"):
-            return spark.read.parquet(f"{self.target}/songplays")
-        none = spark.createDataFrame([], LOG_SCHEMA)
-        return _play_rows(none, self.catalog()).withColumn("songplay_id", F.lit(0).cast("bigint"))
+        none = _play_rows(spark.createDataFrame([], LOG_SCHEMA), self.catalog()).withColumn(
+            "songplay_id", F.lit(0).cast("bigint")).select(*PLAY_FACT_COLS, "event_date")
+        path = f"{self.target}/songplays"
+        return spark.read.schema(none.schema).parquet(path) if _exists(spark, path) else none
 
     def _refresh_users(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
@@ -166,9 +146,7 @@ class PlayStarLoader:
         if days:
             fact = self.fact(spark).where(F.col("event_date").isin(days))
             checks += [q.row_count_check("songplays", fact), q.null_key_check("songplays", fact, "songplay_id")]
-        # a replayed batch rewrites its own report
-        q.quality_gate(spark, checks, report_path=f"{self.target}/_quality/batch={batch_id}",
-                       report_mode="overwrite")
+        q.quality_gate(spark, checks, report_path=next_version(spark, f"{self.target}/_quality/batch={batch_id}"))
 
 
 def play_star_stream(spark: SparkSession, landing: str, schema: StructType, songs: DataFrame,
@@ -192,16 +170,19 @@ def current_users(spark: SparkSession, target: str) -> DataFrame:
 
 DAILY_COLS = ("video_id", "trending_date", "category_id", "publish_time", "views", "likes",
               "dislikes", "comment_count")
+DAILY_ROWS = StructType([field for field in VIDEO_SCHEMA if field.name != "trending_date"]
+                        + [StructField("trending_date", DateType())])
 
 
 class TrendingLoader:
     """Keeps the daily-grain trending fact and the video dimension current.
 
     Rows whose chart date does not parse go to ``quarantine`` with their raw
-    text.  The fact is partitioned by chart day; between two rows of the same
+    text.  The others are stored by chart day; between two rows of the same
     (video, day) the larger views, then likes, win (remaining columns break
-    ties), whichever batch they arrive in.  The video dimension keeps each
-    video's row from its latest chart day by the same rule.
+    ties), whichever batch they arrive in.  ``daily`` gives the winners.  The
+    video dimension keeps each video's row from its latest chart day by the
+    same rule.
     """
 
     def __init__(self, target: str):
@@ -210,17 +191,25 @@ class TrendingLoader:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("chart_date", parse_yy_dd_mm(F.col("trending_date")))
         bad = rows.where(F.col("chart_date").isNull()).drop("chart_date")
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.target}/quarantine/batch={batch_id}")
+        quarantine = f"{self.target}/quarantine/batch={batch_id}"
+        # a replayed batch has the same rows, so what it set apart before still holds
+        if current_version(batch.sparkSession, quarantine) is None:
+            publish_version(bad, quarantine)
         good = rows.where(F.col("chart_date").isNotNull())
-        full = good.drop("trending_date").withColumnRenamed("chart_date", "trending_date")
+        full = good.drop("trending_date").withColumnRenamed("chart_date", "trending_date").select(*DAILY_ROWS.names)
+        append_days(self._best(full), f"{self.target}/daily", "trending_date")
+        self._refresh_videos(full)
 
-        def best(existing: DataFrame, new: DataFrame) -> DataFrame:
-            return first_by_key(existing.unionByName(new), ["video_id", "trending_date"],
-                                ["views", "likes"], descending=True)
+    @staticmethod
+    def _best(rows: DataFrame) -> DataFrame:
+        return first_by_key(rows, ["video_id", "trending_date"], ["views", "likes"], descending=True)
 
-        merge_into_partitions(full, f"{self.target}/daily", "trending_date", best)
-        self._refresh_videos(full)
+    def daily(self, spark: SparkSession) -> DataFrame:
+        """The fact: the best row of each video and chart day."""
+        path = f"{self.target}/daily"
+        stored = (spark.read.schema(DAILY_ROWS).parquet(path) if _exists(spark, path)
+                  else spark.createDataFrame([], DAILY_ROWS))
+        return self._best(stored).select(*DAILY_COLS)
 
     def _refresh_videos(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
@@ -242,8 +231,9 @@ def trending_stream(spark: SparkSession, landing: str, schema: StructType, targe
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run_available(reader.load(landing), TrendingLoader(target).handle, checkpoint)
-    return spark.read.parquet(f"{target}/daily").select(*DAILY_COLS)
+    loader = TrendingLoader(target)
+    run_available(reader.load(landing), loader.handle, checkpoint)
+    return loader.daily(spark)
 
 
 def current_videos(spark: SparkSession, target: str) -> DataFrame:

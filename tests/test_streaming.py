@@ -41,8 +41,7 @@ def test_trending_batches_equal_batch_build(spark, small, scratch):
     loader.handle(halves[1], 0)
     loader.handle(halves[0], 1)
     loader.handle(halves[1], 0)
-    daily = spark.read.parquet(scratch + "/t/daily").select(*trending.daily_rows(videos).columns)
-    assert _sorted(daily) == _sorted(trending.daily_rows(videos))
+    assert _sorted(loader.daily(spark)) == _sorted(trending.daily_rows(videos))
     quarantined = spark.read.parquet(scratch + "/t/quarantine").count()
     bad = trending.parsed(videos).where(F.col("chart_date").isNull()).count()
     assert quarantined == bad
