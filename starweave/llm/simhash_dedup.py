@@ -136,15 +136,19 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int =
             .mapInArrow(scan, "a long, b long"))
 
 
+def group_fingerprints(prints: DataFrame, first: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """Each distinct ``fingerprint`` with its group, ``component``, and the aggregate ``first`` of its rows."""
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(first.alias("first")))
+    nodes = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
+    return checkpointed(distinct.join(nodes, distinct["fingerprint"] == nodes["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id in its group."""
     prints = checkpointed(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")))
-    first = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    nodes = connected_components(link_fingerprints(first.select("fingerprint"), max_bits))
-    grouped = first.join(nodes, first["fingerprint"] == nodes["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    groups = checkpointed(grouped)
-    least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = group_fingerprints(prints, F.min("doc_id"), max_bits)
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     return prints.join(groups.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
@@ -158,12 +162,17 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that share that id one stays; documents without an id form groups
-    of their own only where the group has no other id.
+    A document without an id stays only where the group has no id at all.  Ids
+    may repeat: a row is told by its id and its text, so rows of different
+    groups never stand for each other.
     """
-    kept = near_duplicates(docs).filter("doc_id <=> component_id").select(
-        F.col("doc_id").alias("kept_id")).distinct()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    prints = docs.select("doc_id", digest.alias("digest"), simhash(F.col("text")).alias("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest"))
+    kept = group_fingerprints(prints, first).groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
     names = docs.columns
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"))
-    return (rows.join(kept, rows["kept_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-            .dropDuplicates(["kept_id"]).select(*(F.col("row")[name].alias(name) for name in names)))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"), digest.alias("kept_digest"))
+    same = rows["kept_id"].eqNullSafe(kept["kept_id"]) & (rows["kept_digest"] == kept["kept_digest"])
+    return (rows.join(kept, same, "left_semi").dropDuplicates(["kept_id", "kept_digest"])
+            .select(*(F.col("row")[name].alias(name) for name in names)))

@@ -69,3 +69,11 @@ def test_one_document_of_each_group_stays(corpus):
     assert kept.columns == docs.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["3", "4", "9", "None"]
     assert sd.keep_one_of_each_group(corpus()).count() == 0
+
+
+def test_documents_with_missing_or_repeated_ids_stay_apart(corpus):
+    texts = [" ".join(f"{topic}{i}" for i in range(50)) for topic in ("sea", "hill", "wood", "lake", "moor")]
+    docs = corpus((None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (2, texts[2]),
+                  (7, texts[3]), (7, texts[4]), (7, texts[4]))
+    kept = [(row.doc_id, row.text) for row in sd.keep_one_of_each_group(docs).collect()]
+    assert sorted(kept, key=lambda row: texts.index(row[1])) == [*zip((None, None, 2, 7, 7), texts, strict=True)]
