@@ -11,7 +11,10 @@ the next word.  (One step of each period always moves, so no walk gets stuck.)
 coordinates of their walks agree.  Each hash samples a few coordinates.  It is
 computed at every word of every document and compared with the hashes of all
 windows of the items; repeating it over many samples and two walks brings the
-recall close to one.  The exact edit distance then decides.
+recall close to one.  A short item has few windows, and one edit may change them
+all.  So it is also cut into one piece more than it may have edits: at least one
+piece is unchanged wherever the item occurs, and its hash finds it.  The exact
+edit distance then decides.
 
 Items are read in blocks of bounded size, and each block is compared with all
 documents.  Null and empty texts and items match nothing.  Repeated items
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +44,8 @@ PERIOD = 3
 COORDINATES = 8
 SAMPLED = 4
 WALKS = 2
+#: Items of fewer words are also found by their pieces.
+PIECED_BELOW = 25
 #: Document words hashed at a time.
 CHUNK = 1 << 16
 
@@ -79,33 +84,45 @@ def walk_hashes(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield mixed, places[sample[-1]]
 
 
+def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the next ``length`` words, from every start that has as many."""
+    count = max(0, ids.size - length + 1)
+    mixed = np.full(count, WALKS * len(SAMPLES) + length, np.uint64)
+    for step in range(length):
+        mixed = (mixed ^ ids[step:step + count]) * MIX[0]
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def ids_of(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint64, len(words))
 
 
 class ItemIndex:
-    """Hashes of all windows of the items, and what the exact comparison needs."""
+    """Hashes of all windows and pieces of the items, and what the exact comparison needs."""
 
     def __init__(self, items: list[tuple[int, list[bytes]]], similarity: float):
         self.ids = [item for item, _ in items]
         self.words = [words for _, words in items]
         self.edits = [int((1 - similarity) * len(words) + 1e-9) for words in self.words]
         self.masks = [self._masks(words) for words in self.words]
-        #: Items too short for any sample, by each of their words.
-        self.short: dict[bytes, set[int]] = {}
+        #: Lengths of the short items' pieces.
+        self.lengths: set[int] = set()
         hashes, owners, offsets = [], [], []
         for number, words in enumerate(self.words):
-            padded = np.append(ids_of(words), np.uint64(1 << 32))
-            whole = 0
+            ids = ids_of(words)
+            padded = np.append(ids, np.uint64(1 << 32))
             for hashed, reached in walk_hashes(padded):
                 starts = np.flatnonzero(reached < len(words))
                 hashes.append(hashed[starts])
                 owners.append(np.full(starts.size, number))
                 offsets.append(starts)
-                whole += starts.size
-            if not whole:
-                for word in words:
-                    self.short.setdefault(word, set()).add(number)
+            if len(words) < PIECED_BELOW:
+                for piece in np.array_split(np.arange(len(words)), min(self.edits[number] + 1, len(words))):
+                    self.lengths.add(piece.size)
+                    hashes.append(run_hashes(ids[piece], piece.size))
+                    owners.append(np.full(1, number))
+                    offsets.append(piece[:1])
         found = np.unique(np.rec.fromarrays([np.concatenate(x) for x in (hashes, owners, offsets)]))
         self.hashes, self.owners, self.offsets = (np.ascontiguousarray(found[name]) for name in found.dtype.names)
         self.table = np.zeros(1 << TABLE_BITS, bool)
@@ -118,18 +135,24 @@ class ItemIndex:
             masks[word] = masks.get(word, 0) | 1 << i
         return masks
 
-    def candidates(self, ids: np.ndarray) -> np.ndarray:
-        """Rows (word at which an item would start, item), from equal hashes."""
-        found = [np.empty((0, 2), np.int64)]
+    def candidates(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Rows (document, word at which an item would start, item), from equal hashes.
+
+        ``ids`` holds the words of several documents, which end before ``ends``.
+        """
+        found = [np.empty((0, 3), np.int64)]
         for begin in range(0, ids.size, CHUNK):
             # a walk reads at most PERIOD words per coordinate, so the overlap makes every start complete
-            for hashed, _ in walk_hashes(ids[begin:begin + CHUNK + PERIOD * COORDINATES]):
+            part = ids[begin:begin + CHUNK + PERIOD * COORDINATES]
+            for hashed in chain((hashed for hashed, _ in walk_hashes(part)),
+                                (run_hashes(part, length) for length in self.lengths)):
                 if (at := np.flatnonzero(self.table[hashed >> np.uint64(64 - TABLE_BITS)])).size:
                     low = np.searchsorted(self.hashes, hashed[at], "left")
                     times = np.searchsorted(self.hashes, hashed[at], "right") - low
                     match = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                    starts = np.repeat(at + begin, times) - self.offsets[match]
-                    found.append(np.stack((starts, self.owners[match]), axis=1))
+                    places = np.repeat(at + begin, times)
+                    found.append(np.stack((np.searchsorted(ends, places, "right"), places - self.offsets[match],
+                                           self.owners[match]), axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def distance(self, item: int, words: list[bytes]) -> tuple[int, int]:
@@ -152,8 +175,6 @@ class ItemIndex:
         """Per item found in a document its fewest edits and the passage's last word."""
         found: dict[int, tuple[int, int]] = {}
         tried = set()
-        candidates += [(at, item) for at, word in enumerate(words if self.short else ())
-                       for item in self.short.get(word, ())]
         for start, item in candidates:
             n, edits = len(self.words[item]), self.edits[item]
             place = (item, start // (edits + 1))
@@ -186,17 +207,12 @@ def _scan_together(docs: list[tuple[int, list[bytes]]], index: ItemIndex) -> Ite
     """Hash the words of several documents at once, then search each on its own."""
     ends = np.cumsum([len(words) for _, words in docs], dtype=np.int64)
     hashed = ids_of([word for _, words in docs for word in words])
-    candidates = index.candidates(hashed)
-    # a start before the document's first word belongs to a passage whose beginning is missing
-    middles = candidates[:, 0] + np.array([len(w) // 2 for w in index.words])[candidates[:, 1]]
-    owners = np.searchsorted(ends, middles, "right")
     by_doc: dict[int, list[tuple[int, int]]] = {}
-    for owner, (start, item) in zip(owners.tolist(), candidates.tolist(), strict=True):
-        if owner < len(docs):
-            by_doc.setdefault(owner, []).append((start - int(ends[owner]) + len(docs[owner][1]), item))
-    for number in range(len(docs)) if index.short else by_doc:
+    for number, start, item in index.candidates(hashed, ends).tolist():
+        by_doc.setdefault(number, []).append((start - int(ends[number]) + len(docs[number][1]), item))
+    for number, candidates in by_doc.items():
         doc_id, words = docs[number]
-        for item, match in index.search(words, by_doc.get(number, [])).items():
+        for item, match in index.search(words, candidates).items():
             yield doc_id, item, *match
 
 

@@ -50,6 +50,18 @@ def test_edited_items_are_found_and_others_are_not(spark, corpus):
     assert all(edit_distance(items[item], texts[doc]) <= len(items[item]) // 5 for doc, item in found)
 
 
+def test_short_items_are_found_with_every_permitted_edit():
+    draw = random.Random(6)
+    items = [[draw.choice(VOCABULARY) for _ in range(size)] for size in range(1, 25) for _ in range(40)]
+    index = dc.ItemIndex([(i, [word.encode() for word in item]) for i, item in enumerate(items)], 0.8)
+    # some texts are the edited item alone, so that passages lie at the edges of neighbouring documents
+    texts = [" ".join([*["before"] * (i % 3), *edited(item, len(item) // 5, draw), *["after"] * (i % 2)])
+             for i, item in enumerate(items)]
+    found = {(doc, item) for doc, item, *_ in dc.scan(dc.pa.array(range(len(texts))), dc.pa.array(texts), index)}
+    assert {(i, i) for i in range(len(items))} <= found
+    assert all(edit_distance(items[item], texts[doc].split()) <= len(items[item]) // 5 for doc, item in found)
+
+
 def test_odd_documents_and_items(spark, corpus):
     item = " ".join(f"term{i}" for i in range(20))
     docs = corpus((1, item), (2, None), (3, ""), (None, "x " + item + " y"), (4, "two words"), (5, "clean text"))
