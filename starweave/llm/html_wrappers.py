@@ -10,7 +10,8 @@ and then aligned with each other, so no task reads all pages of a host.
 The wrapper tells which slots hold content.  Menus, headers, footers, sidebars,
 notices, adverts, forms and comments never do.  On pages with an article, the
 slots inside of it do.  On others all the rest does, except for strings that the
-host repeats on its pages while other slots change.
+host repeats on its pages while other slots change.  Pages with the same strings
+count as one page, and so do repeats within a page.
 
 Null and empty pages have an empty text.  Pages without a host share one wrapper.
 """
@@ -59,11 +60,14 @@ LONGEST_REPEAT = 6
 
 
 class Item(NamedTuple):
-    """A text token, or a repeated group with a ``body``.  ``text`` is the string's hash, None for a slot; ``seen`` counts its strings."""
+    """A text token, or a repeated group with a ``body``.  ``text`` is the string's hash, None for a slot.
+
+    ``pages`` has the hashes of up to two different pages without an article that hold the item.
+    """
 
     key: str
     text: int | None
-    seen: int = 1
+    pages: tuple[int, ...] = ()
     optional: bool = False
     body: tuple = ()
 
@@ -145,12 +149,13 @@ def fold(items: list[Item]) -> list[Item]:
 
 
 def group(body: tuple[Item, ...]) -> Item:
-    return Item(f"({' '.join(item.key for item in body)})+", None, max(item.seen for item in body), False, body)
+    return Item(f"({' '.join(item.key for item in body)})+", None, (), False, body)
 
 
 def join(a: Item, b: Item) -> Item:
     """One item for two with the same key: different strings make a slot."""
-    return Item(a.key, a.text if a.text == b.text else None, a.seen + b.seen, a.optional or b.optional,
+    pages = a.pages if a.pages == b.pages else tuple(sorted({*a.pages, *b.pages})[:2])
+    return Item(a.key, a.text if a.text == b.text else None, pages, a.optional or b.optional,
                 tuple(map(join, a.body, b.body)))
 
 
@@ -187,7 +192,10 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
 
 
 def stream_of(page: str) -> list[Item]:
-    return fold([Item(path, crc32(text.encode())) for path, text in blocks_of(page)])
+    blocks = blocks_of(page)
+    strings = sorted({f"{path} {text}" for path, text in blocks if path[0] == "-" and path[1:2] != "!"})
+    pages = (crc32("\n".join(strings).encode()),) if strings else ()
+    return fold([Item(path, crc32(text.encode()), pages) for path, text in blocks])
 
 
 def dump(wrapper: list[Item]) -> str:
@@ -195,8 +203,8 @@ def dump(wrapper: list[Item]) -> str:
 
 
 def load(text: str) -> list[Item]:
-    def item(key: str, text: int | None, seen: int, optional: bool, body: list) -> Item:
-        return Item(key, text, seen, optional, tuple(item(*part) for part in body))
+    def item(key: str, text: int | None, pages: list, optional: bool, body: list) -> Item:
+        return Item(key, text, tuple(pages), optional, tuple(item(*part) for part in body))
 
     return [item(*part) for part in json.loads(text)]
 
@@ -214,8 +222,9 @@ def content_slots(wrapper: list[Item]) -> tuple[list[str], list[str]]:
         if path.startswith("!"):
             continue
         if not has_article:
-            varies |= item.text is None
-            if item.text is not None and item.seen > 1:
+            if len(item.pages) > 1 and item.text is None:
+                varies = True
+            elif len(item.pages) > 1:
                 fixed.add(f"{item.key} {item.text}")
         elif not any(label.split(".")[0] in ARTICLE for label in path.split("/")):
             continue

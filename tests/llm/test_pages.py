@@ -47,6 +47,17 @@ def test_main_text_of_articles_and_plain_pages(spark):
     assert hw.extract_text(pages_of(spark, rows).limit(0)).count() == 0
 
 
+def test_only_strings_of_different_pages_are_template(spark):
+    copied, listed = "<h1>Title</h1><p>a</p><p>b</p>", "<p>x</p><p>x</p><ul><li>1<li>2</ul>"
+    rows = [(1, "https://a.example/1", copied), (2, "https://a.example/2", copied), (3, "https://b.example", listed),
+            (4, "https://c.example/1", copied), (5, "https://c.example/2", copied),
+            (6, "https://c.example/3", "<h1>Title</h1><p>c</p><p>d</p>")]
+    for parts in (1, 6):
+        found = {row.page_id: row.text.split() for row in hw.extract_text(pages_of(spark, rows).repartition(parts)).collect()}
+        assert found == {1: ["Title", "a", "b"], 2: ["Title", "a", "b"], 3: ["x", "x", "1", "2"],
+                         4: ["a", "b"], 5: ["a", "b"], 6: ["c", "d"]}
+
+
 def test_names_that_describe_the_page_hide_nothing():
     page = "<article class='post no-comments'><div class=has-sidebar>Story</div><div class=post-comments>reader</div></article>"
     slots = frozenset(path for path, _ in hw.blocks_of(page) if "!" not in path)
