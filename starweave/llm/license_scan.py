@@ -6,7 +6,8 @@ of any template that ends there.  Long matches of one template are chained in
 order, over small gaps, into a span; the share of the template that the span
 covers is its score, and a span that covers most of the template yields its label.
 
-Certain short phrases always yield their label.
+Certain short phrases always yield their label.  So does the full name of a
+licence with its version, however the notice around it is worded.
 
 Words are lower-case runs of ASCII letters, digits and all other non-ASCII
 characters.  Null and empty texts have no words and no labels.
@@ -14,6 +15,7 @@ characters.  Null and empty texts have no words and no labels.
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +52,19 @@ TEMPLATES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+#: Names that tell a licence and its version, by words that each of them has.
+NAMES = {
+    b" gnu general public ": {
+        f"gpl-{version}": re.compile(
+            rb" gnu general public licen[cs]e (?:\S+ ){0,2}?(?:version |v ?)%d "
+            rb"| (?:version |v ?)%d (?:\S+ ){0,4}?of the gnu general public licen[cs]e " % (version, version))
+        for version in (2, 3)},
+    b" mozilla public ": {"mpl-2": re.compile(rb" mozilla public licen[cs]e (?:version |v ?)?2 ")},
+    b" creative commons attribution ": {
+        "cc-by": re.compile(rb" creative commons attribution (?:version |v ?)?4 "),
+        "cc-by-sa": re.compile(rb" creative commons attribution share ?alike (?:version |v ?)?4 "),
+        "cc-by-nc": re.compile(rb" creative commons attribution non ?commercial (?:version |v ?)?4 ")},
+}
 #: Words of a match at least, words between chained matches at most, share of a template that earns its label.
 MIN_MATCH = 3
 MAX_GAP = 6
@@ -189,14 +204,22 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     return found
 
 
+def named_licenses(words: list[bytes]) -> set[str]:
+    """Labels of the licences that the text names with their version."""
+    joined = b" " + b" ".join(words) + b" "
+    return {label for common, names in NAMES.items() if common in joined
+            for label, name in names.items() if name.search(joined)}
+
+
 def describe(text: bytes) -> tuple:
     words = words_of(text)
     places = phrase_places(words)
     spans = default_scanner().spans(words)
     base = {label for _, label in places}
-    added = {label for covered, label, *_ in spans if covered >= MIN_COVERED}
+    named = named_licenses(words)
+    added = named | {label for covered, label, *_ in spans if covered >= MIN_COVERED}
     starts = [at for at, _ in places]
-    score = max([covered for covered, *_ in spans] + [float(bool(base))])
+    score = max([covered for covered, *_ in spans] + [float(bool(base or named))])
     return (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | added)), score)
 

@@ -36,6 +36,20 @@ def test_labels_of_whole_altered_and_missing_notices():
     assert ls.describe(b"") == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize(("notice", "labels"), [
+    ("Released under the GNU General Public License, version 3", "gpl-3"),
+    ("licensed under GNU General Public License, version 2", "gpl-2"),
+    ("You may use it under version 3 of the GNU General Public Licence.", "gpl-3"),
+    ("GNU General Public License (GPL) v3", "gpl-3"),
+    ("This article is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("Shared as Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa"),
+    ("Covered by the Mozilla Public License 2.0", "mpl-2"),
+    ("Written with the GNU General Public License in mind", ""),
+])
+def test_short_notices_are_found_however_they_are_worded(notice, labels):
+    assert ls.describe(notice.encode())[5] == labels
+
+
 def test_documents_without_text_have_no_license(corpus):
     result = ls.select_result(corpus((1, None), (None, "under the mit license"), (1, None)), "doc_id",
                               ls.licenses(ls.F.col("text")))
