@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,3 +47,12 @@ def per_text(schema: str, fn: Callable[[bytes], tuple]) -> Callable[[Column], Co
 def select_result(docs: DataFrame, key: str, result: Column) -> DataFrame:
     """``key`` and the fields of the struct ``result``, evaluated once per row."""
     return docs.select(F.col(key), result.alias("result")).select(key, "result.*")
+
+
+def summed(partials: DataFrame) -> np.ndarray | None:
+    """The sum of a binary column of float64 vectors, added up in a tree of tasks; None without rows.
+
+    However many partitions there are, only a few vectors reach the driver.
+    """
+    total = partials.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(0.0, np.add, np.add, depth=3)
+    return total if np.ndim(total) else None
