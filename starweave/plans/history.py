@@ -19,7 +19,7 @@ from starweave.functions.text import nonempty, strict_long
 from starweave.operators.loads import last_write_wins, next_version, use_namespace, write_keyed
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
-from starweave.sources.writers import write_csv_quoted
+from starweave.sources.writers import join_files, write_csv_quoted
 
 EVENT_ORDER = ("ts", "sessionId", "itemInSession")
 EVENT_COLUMNS = {"artist": "artist", "first_name": "firstName", "gender": "gender",
@@ -110,16 +110,17 @@ def listeners_by_song(spark: SparkSession, root: str, out: str | None = None) ->
 
 def keyed_history_load(spark: SparkSession, root: str, out: str | None = None,
                        keyspace: str = "listening_history") -> DataFrame:
-    """Write the consolidated event CSV (header, every field quoted), create the
+    """Write the consolidated events as one CSV file (header, every field quoted), create the
     keyspace, load the three keyed tables; returns the consolidated rows.
 
-    The CSV is a folder of part files written in parallel rather than a single
-    file, which would route every row through one task.
+    Tasks write the file's parts side by side, which are then joined.
     """
     out = out or run_dir(spark, "keyed_history")
     log = Tables(spark, root).play_log
     events = consolidate_events(log)
-    write_csv_quoted(events, next_version(spark, f"{out}/event_datafile_new"))
+    parts = next_version(spark, f"{out}/event_parts")
+    write_csv_quoted(events, parts, header=False)
+    join_files(spark, parts, f"{parts}/event_datafile_new.csv", ",".join(f'"{name}"' for name in events.columns) + "\n")
     current = spark.catalog.currentDatabase()
     use_namespace(spark, keyspace)
     try:

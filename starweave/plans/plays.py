@@ -32,7 +32,7 @@ from starweave.operators.loads import load_dimension, load_fact, next_version, p
 from starweave.operators.relational import first_by_key, lookup_first
 from starweave.schemas import LOG_CONTRACT, LOG_SCHEMA, SONG_SCHEMA
 from starweave.session import run_dir
-from starweave.sources.readers import read_tree
+from starweave.sources.readers import read_tree, tree_file_counts
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_partitioned
 
@@ -450,7 +450,8 @@ def play_star_lake(spark: SparkSession, root: str, out: str | None = None) -> Da
         "songs": (["year", "artist_id"], ["song_id"]),
         "time": (["year", "month"], ["start_time"]),
         "songplays": (["year", "month"], ["start_time", "session_id"])})
-    return spark.read.parquet(paths["songplays"]).select(*LAKE_COLS)
+    # with its declared schema, a fact without rows is an empty table
+    return spark.read.schema(star["songplays"].schema).parquet(paths["songplays"]).select(*LAKE_COLS)
 
 
 def star_quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -531,6 +532,12 @@ def song_listeners(spark: SparkSession, root: str, title: str | None = None) ->
 # --------------------------------------------------------- log inspections
 
 
+def log_tree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and plays of each daily log at any depth below ``folder``; a day may be stored in several parts."""
+    pages = read_tree(spark, folder, "*.json", StructType([LOG_SCHEMA["page"]]))
+    return tree_file_counts(pages.withColumn("source_file", F.regexp_replace("source_file", r"/part-[^/]*$", "")))
+
+
 def play_file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events and plays per log file, from the file each row arrived in."""
     log = Tables(spark, root).play_log

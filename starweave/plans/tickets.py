@@ -1,6 +1,7 @@
-"""Ticket sales loaded from ';'-separated gzip text in many parts.
+"""Ticket sales loaded from ';'-separated gzip text, in many parts or as one file.
 
-A gzip file cannot be split, so the text is kept in parts that are read in parallel.
+Parts are read side by side.  A single gzip file can't be split, so one task
+unpacks it and its rows are then spread over the cluster; its size sets the load's time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ def load_summary(tickets: DataFrame, layout: str) -> DataFrame:
         F.lit(layout).alias("layout"), "tickets", "total_price")
 
 
-def load_split_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """Load the parts with the declared schema; one row with their count and total price."""
-    return load_summary(read_gzip_delimited(spark, path, TICKET_SCHEMA, sep=";"), "parts")
+def load_tickets(spark: SparkSession, parts: str, single: str) -> DataFrame:
+    """Load both layouts with the declared schema; a row for each with its count and total price."""
+    spread = spark.sparkContext.defaultParallelism
+    return load_summary(read_gzip_delimited(spark, parts, TICKET_SCHEMA, sep=";"), "parts").union(
+        load_summary(read_gzip_delimited(spark, single, TICKET_SCHEMA, sep=";", spread=spread), "single"))

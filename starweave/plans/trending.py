@@ -20,7 +20,10 @@ from starweave.functions.text import split_tags
 from starweave.operators import quality as q
 from starweave.operators.loads import next_version
 from starweave.operators.relational import first_by_key, top_k
+from starweave.plans.intake import stage_apart
+from starweave.schemas import CATEGORY_DOC_SCHEMA, VIDEO_SCHEMA
 from starweave.session import run_dir
+from starweave.sources.readers import read_csv_multiline, read_json_documents
 from starweave.sources.tables import Tables
 from starweave.sources.writers import write_partitioned, write_sorted
 
@@ -89,25 +92,43 @@ def trending_fact_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily_rows(Tables(spark, root).trending_videos)
 
 
-def trending_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_trending_star(spark: SparkSession, videos: DataFrame, docs: DataFrame, out: str) -> DataFrame:
     """Build dimensions and a fact per video, write them as Parquet (the fact partitioned
     by chart day), load them back as the warehouse tables, check all are non-empty,
     then fail if any check failed.  Returns the loaded fact."""
-    t = Tables(spark, root)
-    out = out or run_dir(spark, "trending_star")
-    chosen = chosen_rows(t.trending_videos)
+    chosen = chosen_rows(videos)
     fact = surrogate_key(fact_rows(chosen), ["video_id"], "id", start=1)
     # each run writes new versions, so it can be repeated and never harms readers of the last one
     paths = {name: next_version(spark, f"{out}/{name}") for name in ("trending", "video", "category", "_quality")}
-    write_sorted(category_pairs(t.category_docs), paths["category"], ["category_id", "title"])
-    video_rows(chosen).write.parquet(paths["video"])
+    tables = {"trending": fact, "video": video_rows(chosen), "category": category_pairs(docs)}
+    write_sorted(tables["category"], paths["category"], ["category_id", "title"])
+    tables["video"].write.parquet(paths["video"])
     write_partitioned(fact, paths["trending"], ["trending_date"], ["video_id"])
-    loaded = {name: spark.read.parquet(paths[name]) for name in ("trending", "video", "category")}
+    # declared types: those of folder names would be guessed, and an all-null date has none
+    loaded = {name: spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()}
     q.quality_gate(spark, [q.row_count_check(n, df) for n, df in loaded.items()],
                    report_path=paths["_quality"])
     return loaded["trending"].select("id", *FACT_COLS)
 
 
+def trending_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The star of the stored tables."""
+    t = Tables(spark, root)
+    return build_trending_star(spark, t.trending_videos, t.category_docs, out or run_dir(spark, "trending_star"))
+
+
+def load_trending_exports(spark: SparkSession, videos: str, docs: str, out: str) -> DataFrame:
+    """Build the star from raw files: CSV exports with line breaks in fields, and nested JSON documents.
+
+    Videos are staged first, in new folders below ``out``; records that don't fit the schema are set apart there
+    with their raw text.
+    """
+    raw = read_csv_multiline(spark, videos, VIDEO_SCHEMA, broken="raw")
+    staged = stage_apart(raw.withColumn("accepted", F.col("raw").isNull()), next_version(spark, f"{out}/staged"))
+    return build_trending_star(spark, staged.where("accepted").select(*VIDEO_SCHEMA.names),
+                               read_json_documents(spark, docs, CATEGORY_DOC_SCHEMA), out)
+
+
 def _fact_with_categories(t: Tables) -> DataFrame:
     fact = fact_rows(chosen_rows(t.trending_videos))
     cats = category_pairs(t.category_docs)

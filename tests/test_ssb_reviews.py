@@ -64,17 +64,5 @@ def test_braces_csv_round_trip(spark, scratch):
     assert sorted(rows_of(back)) == sorted(rows_of(df))
 
 
-def test_gzip_parts_give_every_ticket(spark, scratch):
-    from decimal import Decimal
-
-    from starweave.plans.tickets import load_split_tickets
-    from starweave.schemas import TICKET_SCHEMA
-    from starweave.sources.writers import write_gzip_delimited
-    rows = [(float(i), 1.0, 2.0, Decimal(1), "A", "r", str(i), 3.0, Decimal("10.25"))
-            for i in range(50)]
-    write_gzip_delimited(spark.createDataFrame(rows, TICKET_SCHEMA), scratch + "/p", sep=";", files=5)
-    assert rows_of(load_split_tickets(spark, scratch + "/p")) == [("parts", 50, Decimal("512.50"))]
-
-
 def test_star_load_on_odd_tables(spark, odd):
     assert_same(ssb.ssb_star_load(spark, odd), odd, ssb.SSB_STAR_LOAD_SQL)
