@@ -1,7 +1,7 @@
-"""A table with one row per key that is kept current by merging batches into it.
+"""A table that is kept current by merging batches into it.
 
-Rows are stored in buckets by a hash of their key.  A merge reads and rewrites only
-the buckets that the batch has keys for; the files of all others stay in use as they
+Rows are stored in buckets by a hash of their key, or of part of it.  A merge reads and
+rewrites only the buckets that the batch has keys for; the files of all others stay in use as they
 are.  Each merge ends by publishing a small list of the folders that hold the buckets,
 so readers see either all of a merge or nothing, and a merge that fails halfway
 leaves the table as it was.
@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from starweave.operators.loads import _fs, current_version, next_version, publish_version
 
+#: Tasks that write a bucket side by side, at most.
+WRITERS = 4
 _LIST = "bucket int, folder string, batch_id bigint"
 
 
 class KeyedStore:
-    """A bucketed table below ``folder``; ``buckets`` must stay the same over its life.
+    """A table below ``folder``, bucketed by ``keys``; these and ``buckets`` must stay the same over its life.
 
     ``merge`` takes a function that combines the stored rows of the touched buckets
     with the batch, such as an upsert.  With a ``batch_id``, which must rise from batch
@@ -64,7 +66,8 @@ class KeyedStore:
         stored = self._rows_in([folders[b] for b in touched if folders.get(b)])
         merged = combine(stored, batch).select(*self.schema.names).withColumn("_bucket", self._bucket())
         path = next_version(self.spark, f"{self.folder}/data")
-        merged.repartition(len(touched), "_bucket").write.partitionBy("_bucket").parquet(path)
+        part = F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS))
+        merged.repartition(F.col("_bucket"), part).write.partitionBy("_bucket").parquet(path)
         written = _subfolders(self.spark, path, "_bucket=")
         folders |= {bucket: written.get(bucket) for bucket in touched}
         batch_id = last if batch_id is None else batch_id

@@ -42,6 +42,24 @@ def null_key_check(table: str, df: DataFrame, key: str) -> Check:
     return Check(table, "null_keys", df.select(F.count_if(F.col(key).isNull())), "eq", 0)
 
 
+@dataclass(frozen=True)
+class TableCheck:
+    """A check as SQL text that returns one number, to be run on any table: it names the table ``IDENTIFIER(:table)``."""
+    check_name: str
+    sql: str
+    op: str
+    expected: int
+
+
+NOT_EMPTY = TableCheck("rows", "SELECT count(*) FROM IDENTIFIER(:table)", "gt", 0)
+
+
+def checks_of_tables(spark: SparkSession, tables: Sequence[str], checks: Sequence[TableCheck]) -> list[Check]:
+    """Every check on every named table or view."""
+    return [Check(table, check.check_name, spark.sql(check.sql, args={"table": table}), check.op, check.expected)
+            for table in tables for check in checks]
+
+
 def quality_gate(spark: SparkSession, checks: Sequence[Check], raise_on_failure: bool = True,
                  report_path: str | None = None) -> DataFrame:
     """Run every check, report all results, then fail if any failed.

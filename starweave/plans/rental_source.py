@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.operators import quality as q
 from starweave.operators.loads import next_version, reset_tables
 from starweave.operators.relational import first_by_key
 from starweave.plans.rental import RATINGS, YEAR_RANGE, latest_patrons
@@ -52,6 +53,8 @@ def rental_source_load(spark: SparkSession, root: str, out: str | None = None,
                        database: str = "rental_source") -> DataFrame:
     """Recreate the five rental tables in ``database``, load them, and return the rejected rows with their causes.
 
+    The load fails, after its report is written, if a table stayed empty.
+
     Each run writes below a new version of ``out``; the tables point at the newest.
     """
     t = Tables(spark, root)
@@ -72,6 +75,8 @@ def rental_source_load(spark: SparkSession, root: str, out: str | None = None,
             checked.select(F.lit(name).alias("table_name"), F.col(f"{name}_id").alias("row_key"),
                            F.explode("broken").alias("cause")).select("table_name", "row_key", "cause.*").write.mode(
                 "append").parquet(f"{folder}/rejected")
+    checks = q.checks_of_tables(spark, [f"{database}.{name}" for name in sources], [q.NOT_EMPTY])
+    q.quality_gate(spark, checks, report_path=f"{folder}/quality")
     return spark.read.parquet(f"{folder}/rejected")
 
 
