@@ -29,7 +29,7 @@ from starweave.llm.common import per_text, read_table, select_result
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 16
-#: Characters decoded on each side of a digit, "@" or "(at)".
+#: Characters decoded on each side of a digit, "@" or "(at)", at least; the words there are taken whole.
 REACH = 48
 
 # Possessive runs and look-behinds keep the patterns linear in long runs without changing what matches.
@@ -42,6 +42,7 @@ NOT_DIGIT = re.compile(r"[^0-9]")
 
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_|\w")
 AT = re.compile(r"@|[(\[]\s?at\s?[)\]]")
+SPACE = re.compile(r"\s")
 MARK = re.compile(rf"[0-9]+|{AT.pattern}")
 LINKS = frozenset(".@_=/-")
 CUES = (("mail", "email", "contact", "write"), ("ip", "host", "server", "address"),
@@ -263,8 +264,12 @@ def added_spans(text: str, known: list[Span], field: SpanField) -> list[Span]:
             at += 1
         if at < len(taken) and taken[at][0] < match.end():
             continue
-        low = max(match.start() - REACH, taken[at - 1][1] if at else 0)
-        high = min(match.end() + REACH, taken[at][0] if at < len(taken) else len(text))
+        floor = max(taken[at - 1][1] if at else 0, windows[-1][1] if windows else 0)
+        low, high = max(match.start() - REACH, floor), match.end() + REACH
+        while low > floor and not text[low - 1].isspace():
+            low -= 1
+        space = SPACE.search(text, high)
+        high = min(space.start() if space else len(text), taken[at][0] if at < len(taken) else len(text))
         if windows and low <= windows[-1][1]:
             windows[-1][1] = max(high, windows[-1][1])
         else:

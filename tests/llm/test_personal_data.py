@@ -59,3 +59,11 @@ def test_odd_documents(corpus):
 def test_long_runs_take_linear_time():
     for text in ("a" * 200_000, "1" * 200_000, "1.1." * 20_000, "a@" * 50_000, "+1" + " " * 100_000):
         pd.find_spans(text, pd.fit_span_field())
+
+
+def test_long_addresses_are_masked_whole():
+    field = pd.fit_span_field()
+    for size in (10, 47, 61, 90, 400):
+        for name in ("x" * size, "ab" * (size // 4) + "." + "q" * (size // 2)):
+            text = f"please write {name} (at) example.com, thanks"
+            assert pd.mask(text, field) == "please write [EMAIL], thanks"
