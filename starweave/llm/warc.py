@@ -107,6 +107,12 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes | Non
             yield headers, payload, size
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system: without a scheme, it belongs to Spark's default one, not to each machine's disk."""
+    parsed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(parsed).toString()
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
@@ -127,6 +133,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     A task that is run again writes archives under new names, and only those
     of the run that succeeded are returned.
     """
+    folder = qualified(pages.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         store.create_dir(root)
