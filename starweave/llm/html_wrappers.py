@@ -54,8 +54,12 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar social sponsor sponsored subscribe".split())
-#: First parts of names that say what a page has or lacks, not what the element is, as in "has-sidebar".
-ABOUT_PAGE = frozenset("has no with without".split())
+#: Words of names that say what a page has, lacks or is about, not what the element is, as in "has-sidebar".
+ABOUT_PAGE = frozenset("category format has no tag topic with without".split())
+#: Words that may follow the one that names an element, as in "share-buttons" or "sidebar-left".
+SHAPES = frozenset(
+    "area articles bar block box button buttons container content inner items left link links list outer panel posts "
+    "right section slot top unit widget wrap wrapper".split())
 LONGEST_REPEAT = 6
 
 
@@ -73,9 +77,22 @@ class Item(NamedTuple):
 
 
 def names_aside(word: str) -> bool:
-    """Whether a class, id or role is that of a menu, advert, comment section or the like."""
-    parts = re.split(r"[-_]", word)
-    return parts[0] not in ABOUT_PAGE and not ASIDE_NAMES.isdisjoint(parts)
+    """Whether a class, id or role is that of a menu, advert, comment section or the like.
+
+    As in any English compound, the last word tells what the element is: "post-comments" are comments, but
+    "social-media-story" is a story.
+    """
+    parts = [part for part in re.split(r"[-_]", word) if part]
+    if not ABOUT_PAGE.isdisjoint(parts):
+        return False
+    while len(parts) > 1 and (parts[-1] in SHAPES or parts[-1].isdigit()):
+        parts.pop()
+    return bool(parts) and parts[-1] in ASIDE_NAMES
+
+
+def names_of(tag: re.Match) -> list[str]:
+    """The classes, id and role of an element."""
+    return [word for found in ATTRIBUTE.findall(tag["attributes"]) for word in "".join(found).lower().split()]
 
 
 def blocks_of(page: str) -> list[tuple[str, str]]:
@@ -84,6 +101,8 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
     has_article = False
+    # an advert or the like within a line: its element, how many of these are open, and the blocks around it
+    skipped: tuple[str, int, int] | None = None
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
@@ -99,23 +118,32 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
 
     for match in TOKEN.finditer(page):
         if match["text"]:
-            parts.append(match["text"])
+            if not skipped:
+                parts.append(match["text"])
             continue
         name = (match["name"] or "").lower()
         if name == "br":
             parts.append(" ")
+        if name in INLINE:
+            if skipped and name == skipped[0]:
+                depth = skipped[1] + (-1 if match["close"] else 1)
+                skipped = (name, depth, skipped[2]) if depth else None
+            elif not skipped and not match["close"] and match["attributes"] and any(map(names_aside, names_of(match))):
+                skipped = (name, 1, len(open_elements))
         if not name or name in INLINE or name == "br":
             continue
         end_block()
         if match["close"]:
             close(name)
+            if skipped and len(open_elements) < skipped[2]:
+                skipped = None
         elif name not in VOID:
             if name in ENDED_BY_NEXT:
                 if open_elements and open_elements[-1][0] in ENDED_BY_NEXT[name]:
                     open_elements.pop()
             elif open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
-            names = [word for found in ATTRIBUTE.findall(match["attributes"]) for word in "".join(found).lower().split()]
+            names = names_of(match)
             inside = any(opened in ARTICLE for opened, *_ in open_elements)
             has_article |= name in ARTICLE
             aside = name in ASIDE and not (name == "header" and inside) or name not in ("html", "body", "main") and any(

@@ -64,6 +64,18 @@ def test_names_that_describe_the_page_hide_nothing():
     assert hw.main_text(page, slots, frozenset()) == "Story"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article class="post category-social-media"><p>Story</p></article>', "Story"),
+    ('<div class="page-with-sidebar"><article>Story<p class="social-media-story">More</p></article></div>', "Story\n\nMore"),
+    ('<article>Buy <b>one</b> <span class="ad">BUY <span>two</span></span>now<a class="share-buttons-2">share</a></article>', "Buy one now"),
+    ('<article>One<span class="ad"><div>BUY</div>ad</span>two<p>Next</article>', "One\n\ntwo\n\nNext"),
+    ('<article><div>One <span class="ad">never closed</div><p>Next</article>', "One\n\nNext"),
+    ('<article>One<div class="sidebar-left">no</div><ul class="related-posts"><li>no</ul></article>', "One")])
+def test_asides_are_known_by_what_they_are(page, text):
+    slots = frozenset(path for path, _ in hw.blocks_of(page) if "!" not in path)
+    assert hw.main_text(page, slots, frozenset()) == text
+
+
 def test_archives_give_every_page_back(spark, scratch):
     long = "<p>é</p>" * 300
     rows = [(1, "http://a.example/\r\nx", long), (2, None, long), (3, "u", long), (4, "u", "short"), (5, "u", "short"),
@@ -82,6 +94,12 @@ def test_archives_give_every_page_back(spark, scratch):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_paths_name_their_file_system(spark, scratch):
+    assert warc.qualified(spark, scratch) == warc.qualified(spark, f"file://{scratch}") == f"file:{scratch}"
+    store, path = warc.open_store(warc.qualified(spark, scratch))
+    assert store.get_file_info(path).is_file is False
+
+
 def test_reader_frames_records_and_rejects_damage():
     records = [warc.record(i, "u", b"WARC/1.1\r\n\r\n" * i, None) for i in range(40)]
     stream = io.BytesIO(b"".join(records))
