@@ -74,6 +74,28 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
         F.lead(start).over(Window.partitionBy("user_id").orderBy("period")).alias("end_time"), "plays")
 
 
+def song_match_repair(spark: SparkSession, root: str, seconds: float = 30) -> DataFrame:
+    """The catalogue song meant by each played song that equals none.
+
+    Title and artist may differ in case and in spaces around them, the length by up to ``seconds``; the
+    nearest length wins.
+    """
+    t = Tables(spark, root)
+    log = t.play_log.where("song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL")
+    played = distinct_plays(log).groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
+    catalogue = t.song_files.select("title", "artist_name", "duration", "song_id", "artist_id", "source_file")
+    exact = catalogue.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    unmatched = played.join(exact, ["song", "artist", "length"], "left_anti").withColumns(
+        {"k_song": F.lower(F.trim("song")), "k_artist": F.lower(F.trim("artist"))})
+    known = catalogue.select(F.lower(F.trim("title")).alias("k_song"), F.lower(F.trim("artist_name")).alias("k_artist"),
+                             "duration", "song_id", "artist_id", "source_file")
+    off = F.col("duration") - F.col("length")
+    near = unmatched.join(known, ["k_song", "k_artist"]).where(F.abs(off) <= seconds)
+    best = near.groupBy("song", "artist", "length").agg(F.min_by(
+        F.struct("song_id", "artist_id", off.alias("seconds_off")), F.struct(F.abs(off), "song_id", "source_file")).alias("best"))
+    return unmatched.join(best, ["song", "artist", "length"], "left").select("song", "artist", "length", "plays", "best.*")
+
+
 # --------------------------------------------------------- reference SQL (DuckDB)
 
 _PLAYS = "(SELECT DISTINCT ON (sessionId, itemInSession) * FROM play_log WHERE page = 'NextSong')"
@@ -100,3 +122,15 @@ g AS (SELECT user_id, period, min(level) AS level, epoch_ms(min(ts)) AS start_ti
 SELECT user_id, CAST(period AS INTEGER) AS period, level, start_time,
        lead(start_time) OVER (PARTITION BY user_id ORDER BY period) AS end_time, plays
 FROM g"""
+
+SONG_MATCH_REPAIR_SQL = """
+WITH p AS (SELECT song, artist, length, count(*) AS plays
+           FROM (SELECT DISTINCT ON (sessionId, itemInSession) * FROM play_log WHERE page = 'NextSong')
+           WHERE song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL GROUP BY ALL),
+u AS (SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM song_files f
+      WHERE f.title = p.song AND f.artist_name = p.artist AND f.duration = p.length)),
+c AS (SELECT u.song, u.artist, u.length, f.song_id, f.artist_id, f.duration - u.length AS seconds_off
+      FROM u JOIN song_files f ON lower(trim(f.title, ' ')) = lower(trim(u.song, ' '))
+           AND lower(trim(f.artist_name, ' ')) = lower(trim(u.artist, ' ')) AND abs(f.duration - u.length) <= 30
+      QUALIFY row_number() OVER (PARTITION BY u.song, u.artist, u.length ORDER BY abs(f.duration - u.length), f.song_id, f.source_file) = 1)
+SELECT song, artist, length, plays, song_id, artist_id, seconds_off FROM u LEFT JOIN c USING (song, artist, length)"""
