@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starweave.operators.relational import first_by_key
 
@@ -47,6 +47,14 @@ def use_namespace(spark: SparkSession, name: str, reset: bool = False) -> None:
     spark.catalog.setCurrentDatabase(name)
 
 
+def with_defaults(schema: StructType, defaults: dict[str, str]) -> StructType:
+    """The schema with SQL expressions as column defaults: an insert that leaves such a column out gets its
+    default, while an explicit null stays null."""
+    return StructType([StructField(f.name, f.dataType, f.nullable, {
+        "CURRENT_DEFAULT": defaults[f.name], "EXISTS_DEFAULT": defaults[f.name]} if f.name in defaults else f.metadata)
+        for f in schema.fields])
+
+
 def reset_tables(spark: SparkSession, specs: dict[str, StructType], location: str, database: str) -> None:
     """Recreate the named tables of ``database`` empty, as Parquet tables below ``location``.
 

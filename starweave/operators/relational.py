@@ -67,10 +67,3 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> Da
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by a total order (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order_by).limit(k)
-
-
-def correlated_aggregate(df: DataFrame, inner: DataFrame, on: Sequence[str],
-                         aggs: Sequence[Column]) -> DataFrame:
-    """A scalar subquery correlated on ``on``, decorrelated as aggregate + left join."""
-    summary = inner.groupBy(*on).agg(*aggs)
-    return df.join(summary, list(on), "left")

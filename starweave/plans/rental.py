@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.functions.dates import date_key, is_weekend, overdue_days
+from starweave.functions.dates import date_key, is_weekend, month_bounds, overdue_days
 from starweave.functions.keys import surrogate_key
 from starweave.functions.text import fulltext_terms
 from starweave.operators import quality as q
@@ -133,13 +133,6 @@ def customer_balance(spark: SparkSession, root: str,
                       (rental_fees + late_fees - payments).cast(MONEY).alias("balance"))
 
 
-def _months_back(day: dt.date, months: int) -> tuple[dt.date, dt.date]:
-    index = day.year * 12 + (day.month - 1) - months
-    first = dt.date(index // 12, index % 12 + 1, 1)
-    nxt = dt.date((index + 1) // 12, (index + 1) % 12 + 1, 1)
-    return first, nxt - dt.timedelta(days=1)
-
-
 def rewards_report(spark: SparkSession, root: str, min_count: int = 7,
                    min_amount: Decimal = Decimal("20.00"),
                    as_of: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
@@ -147,9 +140,8 @@ def rewards_report(spark: SparkSession, root: str, min_count: int = 7,
     if not min_count or not min_amount:
         raise ValueError("rewards thresholds must be non-zero")
     t = Tables(spark, root)
-    first, last = _months_back(as_of, 3)
-    start = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    first, last = month_bounds(F.lit(as_of), 3)
+    start, end = first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz")
     month = t.payment.where((F.col("payment_date") >= start) & (F.col("payment_date") < end))
     totals = (month.groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total_amount"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators import quality as q
-from starweave.operators.loads import next_version, reset_tables
+from starweave.operators.loads import next_version, reset_tables, with_defaults
 from starweave.operators.relational import first_by_key
-from starweave.plans.rental import RATINGS, YEAR_RANGE, latest_patrons
+from starweave.plans.rental import FILM_DEFAULTS, RATINGS, YEAR_RANGE, latest_patrons
 from starweave.session import run_dir
 from starweave.sources.tables import Tables
 
@@ -61,7 +61,9 @@ def rental_source_load(spark: SparkSession, root: str, out: str | None = None,
     folder = next_version(spark, out or run_dir(spark, "rental_source"))
     sources = {"film": t.film, "patron": latest_patrons(t.patron), "inventory": t.inventory,
                "rental": first_by_key(t.rental, ["rental_id"], ["last_update"]), "payment": t.payment}
-    reset_tables(spark, {name: rows.schema for name, rows in sources.items()}, folder, database)
+    schemas = {name: rows.schema for name, rows in sources.items()}
+    schemas["film"] = with_defaults(schemas["film"], {name: repr(value) for name, value in FILM_DEFAULTS.items()})
+    reset_tables(spark, schemas, folder, database)
     for name, rows in sources.items():
         checked = checked_films(rows, t.film_language) if name == "film" else rows
         for column, parent, key in PARENTS.get(name, ()):

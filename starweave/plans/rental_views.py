@@ -26,6 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.dates import stamp_validity
 from starweave.functions.text import capitalize
 
 
@@ -105,20 +106,15 @@ def staff_list(staff: DataFrame, address: DataFrame, city: DataFrame, country: D
         F.col("store_id").alias("sid"))
 
 
-def _stamp(as_of: dt.date | None) -> Column:
-    return F.lit(as_of).cast("date") if as_of else F.current_date()
-
-
 def customer_dim(customer: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame,
                  as_of: dt.date | None = None) -> DataFrame:
     """Customer dimension: the customer's address, district, city and country,
     validity start and end both the load date (no history is kept)."""
     placed = places(address, city, country)
-    stamp = _stamp(as_of)
-    return customer.join(placed, "address_id", "left").select(
+    return stamp_validity(customer.join(placed, "address_id", "left").select(
         F.col("customer_id").alias("customer_key"), "customer_id", "first_name", "last_name",
         "email", "address", "address2", "district", "city", "country", "postal_code", "phone",
-        "active", "create_date", stamp.alias("start_date"), stamp.alias("end_date"))
+        "active", "create_date"), as_of)
 
 
 def store_dim(store: DataFrame, staff: DataFrame, address: DataFrame, city: DataFrame,
@@ -128,8 +124,6 @@ def store_dim(store: DataFrame, staff: DataFrame, address: DataFrame, city: Data
     manager = staff.select(F.col("staff_id").alias("manager_staff_id"),
                            F.col("first_name").alias("manager_first_name"),
                            F.col("last_name").alias("manager_last_name"))
-    stamp = _stamp(as_of)
-    return (store.join(placed, "address_id", "left").join(manager, "manager_staff_id", "left")
-            .select(F.col("store_id").alias("store_key"), "store_id", "address", "address2",
-                    "district", "city", "country", "postal_code", "manager_first_name",
-                    "manager_last_name", stamp.alias("start_date"), stamp.alias("end_date")))
+    return stamp_validity(store.join(placed, "address_id", "left").join(manager, "manager_staff_id", "left").select(
+        F.col("store_id").alias("store_key"), "store_id", "address", "address2", "district", "city", "country",
+        "postal_code", "manager_first_name", "manager_last_name"), as_of)

@@ -85,7 +85,7 @@ class PlayStarLoader:
     """Keeps the song-play star below ``target`` current as log files arrive.
 
     Tables: ``songplays`` (partitioned by event_date), ``users`` (versioned),
-    ``songs`` and ``artists`` (versioned, refreshed with every batch) and
+    ``songs`` and ``artists`` (written once) and
     ``time`` (partitioned by event_date), plus a quality report per batch.
     Ids continue from the highest one stored, whatever the size of a batch.
     """
@@ -115,8 +115,10 @@ class PlayStarLoader:
         times = new_rows(starts, f"{self.target}/time", "event_date", ["start_time"])
         append_days(play_plans.time_rows(times.select("start_time"), "name").join(times, "start_time"),
                     f"{self.target}/time", "event_date")
-        publish_version(play_plans.songs_first(self.songs), f"{self.target}/songs")
-        publish_version(play_plans.artists_first(self.songs), f"{self.target}/artists")
+        for table, build in (("songs", play_plans.songs_first), ("artists", play_plans.artists_first)):
+            # song files do not change while the stream runs, so the first batch writes their tables
+            if current_version(spark, f"{self.target}/{table}") is None:
+                publish_version(build(self.songs), f"{self.target}/{table}")
         days = [r[0] for r in starts.select("event_date").distinct().collect()]
         self._check(spark, batch_id, days)
 

@@ -67,3 +67,15 @@ def test_sql_functions_equal_the_jobs(spark, small):
     for row in rental.customer_balance(spark, small).orderBy("customer_id").limit(3).collect():
         got = spark.sql(f"SELECT customer_balance({row['customer_id']}, TIMESTAMP_NTZ'2023-01-01')").first()[0]
         assert got == row["balance"]
+
+
+def test_declared_defaults_fill_omitted_columns(spark, small, scratch):
+    from starweave.plans.rental_source import rental_source_load
+
+    rental_source_load(spark, small, scratch, database="made_up_source")
+    film = "made_up_source.film"
+    spark.sql(f"INSERT INTO {film} (film_id, title, rating) VALUES (-1, 'made up', NULL)")
+    row = spark.table(film).where("film_id = -1").first()
+    assert (row["rental_duration"], str(row["rental_rate"]), row["language_id"], row["rating"], row["length"]) == (3, "4.99", 1, None, None)
+    report = spark.read.parquet(*[f"{scratch}/{name}/quality" for name in os.listdir(scratch)])
+    assert report.count() == 5 and report.where("passed").count() == 5
