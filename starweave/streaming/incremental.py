@@ -184,7 +184,9 @@ class TrendingLoader:
     (video, day) the larger views, then likes, win (remaining columns break
     ties), whichever batch they arrive in.  ``daily`` gives the winners.  The
     video dimension keeps each video's row from its latest chart day by the
-    same rule.
+    same rule.  A batch only adds its own rows to it, so that its cost doesn't
+    grow with the videos stored; ``videos`` is current after every batch, and
+    ``publish_videos`` stores it as a new version.
     """
 
     def __init__(self, target: str):
@@ -200,7 +202,7 @@ class TrendingLoader:
         good = rows.where(F.col("chart_date").isNotNull())
         full = good.drop("trending_date").withColumnRenamed("chart_date", "trending_date").select(*DAILY_ROWS.names)
         append_days(self._best(full), f"{self.target}/daily", "trending_date")
-        self._refresh_videos(full)
+        self._keep_latest(full)
 
     @staticmethod
     def _best(rows: DataFrame) -> DataFrame:
@@ -213,16 +215,31 @@ class TrendingLoader:
                   else spark.createDataFrame([], DAILY_ROWS))
         return self._best(stored).select(*DAILY_COLS)
 
-    def _refresh_videos(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        latest = first_by_key(rows, ["video_id"], ["trending_date", "views", "likes"],
-                              descending=True)
-        root = f"{self.target}/video"
-        previous = current_version(spark, root)
-        both = latest if previous is None else spark.read.parquet(previous).unionByName(latest)
-        merged = first_by_key(both, ["video_id"], ["trending_date", "views", "likes"],
-                              descending=True)
-        publish_version(merged, root)
+    def _keep_latest(self, rows: DataFrame) -> None:
+        """Add each video's latest row to those that arrived since the dimension was last published."""
+        self._latest(rows).write.mode("append").parquet(self._arrived(rows.sparkSession))
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return first_by_key(rows, ["video_id"], ["trending_date", "views", "likes"], descending=True)
+
+    def _arrived(self, spark: SparkSession) -> str:
+        """Where rows are kept until the next version of the dimension; each version has a folder of its own."""
+        published = current_version(spark, f"{self.target}/video")
+        return f"{self.target}/video_arrivals/after-{published.rsplit('/', 1)[1] if published else 'none'}"
+
+    def videos(self, spark: SparkSession) -> DataFrame:
+        """Each video's row from its latest chart day: the published version with all that arrived since."""
+        paths = [current_version(spark, f"{self.target}/video"), self._arrived(spark)]
+        stored = [path for path in paths if path and _exists(spark, path)]
+        # the schema is declared, as a stopped first write leaves a folder without files
+        return self._latest(spark.read.schema(DAILY_ROWS).parquet(*stored) if stored
+                            else spark.createDataFrame([], DAILY_ROWS))
+
+    def publish_videos(self, spark: SparkSession) -> None:
+        """Publish the video dimension, if rows arrived since its last version."""
+        if _exists(spark, self._arrived(spark)):
+            publish_version(self.videos(spark), f"{self.target}/video")
 
 
 def trending_stream(spark: SparkSession, landing: str, schema: StructType, target: str,
@@ -235,11 +252,12 @@ def trending_stream(spark: SparkSession, landing: str, schema: StructType, targe
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     loader = TrendingLoader(target)
     run_available(reader.load(landing), loader.handle, checkpoint)
+    loader.publish_videos(spark)
     return loader.daily(spark)
 
 
 def current_videos(spark: SparkSession, target: str) -> DataFrame:
-    chosen = spark.read.parquet(current_version(spark, f"{target}/video"))
+    chosen = TrendingLoader(target).videos(spark)
     return trending_plans.video_rows(chosen.withColumnRenamed("trending_date", "chart_date"))
 
 

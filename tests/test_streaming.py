@@ -5,9 +5,10 @@ from __future__ import annotations
 from oracle import rows_of
 from pyspark.sql import functions as F
 
+from starweave.operators.loads import versions
 from starweave.plans import plays, trending
 from starweave.sources.tables import Tables
-from starweave.streaming.incremental import PlayStarLoader, TrendingLoader, current_users
+from starweave.streaming.incremental import PlayStarLoader, TrendingLoader, current_users, current_videos
 
 
 def _sorted(df):
@@ -45,3 +46,20 @@ def test_trending_batches_equal_batch_build(spark, small, scratch):
     quarantined = spark.read.parquet(scratch + "/t/quarantine").count()
     bad = trending.parsed(videos).where(F.col("chart_date").isNull()).count()
     assert quarantined == bad
+
+
+def test_a_batch_adds_only_its_own_videos(spark, small, scratch):
+    videos = Tables(spark, small).trending_videos
+    dated = videos.where(trending.parse_yy_dd_mm(F.col("trending_date")).isNotNull())
+    loader = TrendingLoader(scratch + "/t")
+    loader.handle(videos, 0)
+    loader.handle(dated.limit(1), 1)
+    assert versions(spark, scratch + "/t/video") == []
+    kept = spark.read.parquet(scratch + "/t/video_arrivals/after-none").count()
+    assert kept == dated.select("video_id").distinct().count() + 1
+    expected = _sorted(trending.video_rows(trending.chosen_rows(dated)))
+    assert _sorted(current_videos(spark, scratch + "/t")) == expected
+    loader.publish_videos(spark)
+    loader.publish_videos(spark)
+    assert versions(spark, scratch + "/t/video") == [1]
+    assert _sorted(current_videos(spark, scratch + "/t")) == expected
