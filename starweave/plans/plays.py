@@ -214,19 +214,23 @@ def rowstore_fact(log: DataFrame, songs: DataFrame) -> DataFrame:
     return numbered.select(*FACT_COLS)
 
 
-def warehouse_fact(log: DataFrame, songs: DataFrame) -> DataFrame:
+def warehouse_tuples(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Distinct (time, user, level, song, artist, session, location, agent) tuples of plays
-    that match a song file exactly; ids from 0 in tuple order."""
+    that match a song file exactly."""
     p = plays(log)
     s = songs.select("title", "artist_name", "duration", "song_id", "artist_id")
     pairs = p.join(s, (p.song == s.title) & (p.artist == s.artist_name) & (p.length == s.duration))
-    tuples = pairs.select(epoch_ms_to_second(F.col("ts")).alias("start_time"),
-                          user_number().alias("user_id"), "level", "song_id", "artist_id",
-                          F.col("sessionId").alias("session_id"), "location",
-                          F.col("userAgent").alias("user_agent")).distinct()
+    return pairs.select(epoch_ms_to_second(F.col("ts")).alias("start_time"),
+                        user_number().alias("user_id"), "level", "song_id", "artist_id",
+                        F.col("sessionId").alias("session_id"), "location",
+                        F.col("userAgent").alias("user_agent")).distinct()
+
+
+def warehouse_fact(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """The tuples of ``warehouse_tuples`` with ids from 0 in tuple order."""
     order = ["start_time", "user_id", "session_id", "song_id", "artist_id", "level", "location",
              "user_agent"]
-    return surrogate_key(tuples, order, "songplay_id", start=0).select(*FACT_COLS)
+    return surrogate_key(warehouse_tuples(log, songs), order, "songplay_id", start=0).select(*FACT_COLS)
 
 
 SCHEDULED_COLS = ("playid", "start_time", "userid", "level", "song_id", "artist_id", "sessionid",
@@ -637,7 +641,8 @@ def play_profile_report(spark: SparkSession, root: str) -> DataFrame:
     facts = {
         "rowstore": match_songs(distinct_plays(log), songs).select(
             user_number().alias("user_id"), "song_id"),
-        "warehouse": warehouse_fact(log, songs).select("user_id", "song_id"),
+        # ids don't change the counts, and numbering would sort and store every row
+        "warehouse": warehouse_tuples(log, songs).select("user_id", "song_id"),
         "scheduled": scheduled_fact(log, songs).select(F.col("userid").alias("user_id"), "song_id"),
         "lake": lake_fact(log, songs).select(F.col("user_id").try_cast("bigint").alias("user_id"),
                                              "song_id"),

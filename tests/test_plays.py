@@ -95,3 +95,8 @@ def test_users_merge_into_stored_table(spark, small, scratch):
     again = rows_of(plays.users_dim_current(spark, small, table_root=scratch + "/users"))
     assert sorted(first) == sorted(again)
     assert versions(spark, scratch + "/users") == [1, 2]
+
+
+def test_profile_report_counts_without_numbering(spark, small):
+    plan = plays.play_profile_report(spark, small)._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" not in plan
