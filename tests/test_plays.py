@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from oracle import assert_same, rows_of
 
@@ -100,3 +102,9 @@ def test_users_merge_into_stored_table(spark, small, scratch):
 def test_profile_report_counts_without_numbering(spark, small):
     plan = plays.play_profile_report(spark, small)._jdf.queryExecution().analyzed().toString()
     assert "LogicalRDD" not in plan
+
+
+def test_song_folders_are_written_by_many_tasks(spark, small, scratch):
+    plays.play_star_lake(spark, small, out=scratch)
+    files = [path.name for path in Path(scratch, "songs").glob("v=*/year=*/artist_id=*/part-*.parquet")]
+    assert len({name.split("-")[1] for name in files}) > 1
