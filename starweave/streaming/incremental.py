@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -70,6 +71,11 @@ PLAY_FACT_COLS = ("songplay_id", "session_id", "item_in_session", "start_time",
                   "song_id", "artist_id", "location", "user_agent")
 
 
+#: The log's fields that the star is made from.
+PLAY_INPUT = ("page", *play_plans.EVENT_ORDER, "userId", "firstName", "lastName", "gender", "level",
+              "song", "artist", "length", "location", "userAgent")
+
+
 def _play_rows(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     p = play_plans.distinct_plays(batch)
     matched = play_plans.match_catalog(p, catalog)
@@ -103,17 +109,27 @@ class PlayStarLoader:
         return self._catalog
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = checkpointed(_play_rows(batch, self.catalog()))
+        # several tables are made from the batch, but its files are read and parsed once
+        arrived = play_plans.plays(batch).select(*PLAY_INPUT).persist(StorageLevel.DISK_ONLY)
+        rows = _play_rows(arrived, self.catalog()).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._load(arrived, rows, batch_id)
+        finally:
+            rows.unpersist()
+            arrived.unpersist()
+
+    def _load(self, arrived: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         facts = f"{self.target}/songplays"
         fresh = new_rows(rows, facts, "event_date", ["session_id", "item_in_session"])
         numbered = surrogate_key(fresh, ["ts", "session_id", "item_in_session"], "songplay_id",
                                  start=self._next_id(spark))
-        append_days(numbered.select(*PLAY_FACT_COLS, "event_date"), facts, "event_date")
-        self._refresh_users(batch)
+        # numbered rows lie in the order of time, so a task already holds few days
+        numbered.select(*PLAY_FACT_COLS, "event_date").write.mode("append").partitionBy("event_date").parquet(facts)
+        self._refresh_users(arrived)
         starts = rows.select("start_time", "event_date").distinct()
         times = new_rows(starts, f"{self.target}/time", "event_date", ["start_time"])
-        append_days(play_plans.time_rows(times.select("start_time"), "name").join(times, "start_time"),
+        append_days(play_plans.time_rows(times, "name").withColumn("event_date", F.to_date("start_time")),
                     f"{self.target}/time", "event_date")
         for table, build in (("songs", play_plans.songs_first), ("artists", play_plans.artists_first)):
             # song files do not change while the stream runs, so the first batch writes their tables

@@ -63,3 +63,18 @@ def test_a_batch_adds_only_its_own_videos(spark, small, scratch):
     loader.publish_videos(spark)
     assert versions(spark, scratch + "/t/video") == [1]
     assert _sorted(current_videos(spark, scratch + "/t")) == expected
+
+
+def test_a_batch_of_plays_is_read_once(spark, small, scratch):
+    t = Tables(spark, small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    log = plays.stage_log(t.play_log)
+    batch = spark.createDataFrame(log.rdd.mapPartitions(counted), log.schema)
+    PlayStarLoader(plays.stage_songs(t.song_files), scratch + "/star").handle(batch, 0)
+    assert read.value == log.count()
