@@ -192,16 +192,27 @@ def scorer(vocabulary: Vocabulary, weights: np.ndarray | None) -> Callable[[Batc
     def flush(model: Model, base: np.ndarray, waiting: list[tuple]) -> Batches:
         scores = model.score([codes for *_, codes in waiting]) / math.log(10)
         unknown = len(base) - 1
-        rows: list[tuple] = []
-        for (doc_id, held_out, text_hash, others, codes), score in zip(waiting, scores.tolist(), strict=True):
-            known = len(codes) - int((codes == unknown).sum())
-            rows.append((doc_id, text_hash, b" " + text_hash, held_out, 1, len(codes), known,
-                         float(base[codes].sum()) - log_all * known, score))
-            rows.extend((doc_id, text_hash, word, held_out, 0, 0, n, 0.0, 0.0) for word, n in others.items())
-        columns = list(zip(*rows, strict=True))
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
-        names = [part.split()[0] for part in SCORED.split(", ")]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+        ids, held_out, hashes, others, codes = zip(*waiting, strict=True)
+        known = np.asarray([np.count_nonzero(words != unknown) for words in codes])
+        totals = [float(base[words].sum()) for words in codes] - log_all * known
+        # each text's own row, then those of all their other words
+        words = [b" " + text_hash for text_hash in hashes]
+        numbers = known.tolist()
+        for found in others:
+            words.extend(found)
+            numbers.extend(found.values())
+        own, every = len(waiting), np.arange(len(waiting))
+        text = pa.array(np.concatenate([every, np.repeat(every, [len(found) for found in others])]))
+
+        def only_own(values: list | np.ndarray, kind: type) -> pa.Array:
+            column = np.zeros(len(words), kind)
+            column[:own] = values
+            return pa.array(column)
+
+        columns = [pa.array(ids, pa.int64()).take(text), pa.array(hashes, pa.binary()).take(text), pa.array(words, pa.binary()),
+                   pa.array(held_out, pa.bool_()).take(text), only_own(1, np.int64), only_own([len(words) for words in codes], np.int64),
+                   pa.array(numbers, pa.int64()), only_own(totals, np.float64), only_own(scores, np.float64)]
+        yield pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in SCORED.split(", ")])
 
     def score(batches: Batches) -> Batches:
         code, unknown = vocabulary.coder(), len(vocabulary.words)
